@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("products", "pricing_requests", "demand_history", "score_log", "landing_lines")
@@ -25,6 +26,8 @@ def spark_frame(df) -> pd.DataFrame:
 
 
 def _norm(value):
+    if isinstance(value, (np.ndarray, list, tuple)):
+        return [_norm(v) for v in value]
     if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
