@@ -242,9 +242,9 @@ def density(df: DataFrame, columns: list[str], points: int = 200, hist_bins: int
     Bandwidth is Scott's rule, ``h = std_samp * n^(-1/5)``; the grid runs from
     min to max in ``points`` steps. ``curve`` is the density on the count scale
     of a ``hist_bins``-bin histogram. Equal values are grouped first, so the
-    kernel is evaluated once per distinct value and grid point; the grid is a
-    broadcast table of ``points`` rows per column. A column with fewer than two
-    values or no spread has no rows.
+    kernel is evaluated once per distinct value and grid point, as one sum
+    aggregate per grid point (no rows are multiplied out). A column with
+    fewer than two values or no spread has no rows.
     """
     spark = df.sparkSession
     stats = _moments(df, columns, finite_only=True)
@@ -254,33 +254,31 @@ def density(df: DataFrame, columns: list[str], points: int = 200, hist_bins: int
         if s["count"] is None or s["count"] < 2 or s["min"] == s["max"] or not s["std"]:
             continue
         n = float(s["count"])
-        params[c] = (n, s["std"] * n ** (-1 / 5), s["min"], s["max"])
+        lo, hi = s["min"], s["max"]
+        params[c] = (n, s["std"] * n ** (-1 / 5), [lo + k * (hi - lo) / (points - 1) for k in range(points)],
+                     (hi - lo) / hist_bins)
     schema = "column_name string, point int, x double, density double, curve double"
     if not params:
         return spark.createDataFrame([], schema)
-    grid = spark.createDataFrame(
-        [
-            (c, k, lo + k * (hi - lo) / (points - 1), n, h, (hi - lo) / hist_bins)
-            for c, (n, h, lo, hi) in params.items()
-            for k in range(points)
-        ],
-        "column_name string, point int, x double, n double, h double, binw double",
-    )
     values = (
         _long_values(df, list(params), finite_only=True)
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("w"))
     )
-    z = (F.col("x") - F.col("value")) / F.col("h")
-    summed = (
-        values.join(F.broadcast(grid), "column_name")
-        .groupBy("column_name", "point", "x", "n", "h", "binw")
-        .agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("kernel_sum"))
-    )
-    dens = F.col("kernel_sum") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return summed.select(
-        "column_name", "point", "x", dens.alias("density"), (dens * F.col("n") * F.col("binw")).alias("curve")
-    )
+    aggs = []
+    for c, (_, h, grid, _) in params.items():
+        is_c = F.col("column_name") == c
+        for k, x in enumerate(grid):
+            z = (F.lit(x) - F.col("value")) / F.lit(h)
+            aggs.append(F.sum(F.when(is_c, F.col("w") * F.exp(F.lit(-0.5) * z * z))).alias(f"{c}__{k}"))
+    sums = values.agg(*aggs).collect()[0]
+    rows = []
+    norm = math.sqrt(2 * math.pi)
+    for c, (n, h, grid, binw) in params.items():
+        for k, x in enumerate(grid):
+            d = sums[f"{c}__{k}"] / (n * h * norm)
+            rows.append((c, k, x, d, d * n * binw))
+    return spark.createDataFrame(rows, schema)
 
 
 def correlation(df: DataFrame, columns: list[str]) -> DataFrame:
