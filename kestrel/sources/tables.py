@@ -52,9 +52,20 @@ def _as_instants(df: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a Parquet table (a file or a folder of files) as a stream of appended files."""
+    """Read a Parquet table (a file or a folder of files) as a stream of appended files.
+
+    The file source only accepts folders and patterns, so a plain path is
+    turned into a pattern matching exactly that name (a file or a folder).
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _as_instants(reader.parquet(path))
+    return _as_instants(reader.parquet(_as_pattern(path)))
+
+
+def _as_pattern(path: str) -> str:
+    trimmed = path.rstrip("/")
+    if any(ch in trimmed for ch in "*?[{"):
+        return trimmed
+    return f"{trimmed[:-1]}[{trimmed[-1]}]"
