@@ -37,11 +37,9 @@ def parse_object(body: Column) -> tuple[Column, Column]:
     """
     trimmed = F.trim(body, F.lit(JSON_WHITESPACE))
     variant = F.try_parse_json(body)
-    is_object = (
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.schema_of_variant(variant).startswith("OBJECT")
-    )
+    # A document that parses and starts with "{" is an object; the closing
+    # brace check rejects text after it, which the parser would ignore.
+    is_object = trimmed.startswith("{") & trimmed.endswith("}") & variant.isNotNull()
     return variant, F.coalesce(is_object, F.lit(False))
 
 

@@ -120,13 +120,14 @@ def split_hash(seed: int, key_cols: list[str]) -> Column:
 
 
 def _kth_smallest(df: DataFrame, hash_col: str, key_cols: list[str], k: int, n: int,
-                  prefix_chars: int = 4, final_rows: int = 200_000):
+                  prefix_chars: int = 3, final_rows: int = 2_000):
     """The (hash, keys) row that is k-th smallest (1-based) by hash, then keys.
 
     Each pass counts the candidate rows per next hash prefix (at most
-    16**prefix_chars buckets: a bounded table the driver reads), finds the
-    bucket holding the k-th row and narrows to it. A handful of rows is then
-    sorted (a distributed top-k) to pick the exact one.
+    16**prefix_chars = 4096 buckets: a bounded table the driver reads), finds
+    the bucket holding the k-th row and narrows to it; md5 spreads rows
+    evenly, so each pass divides the candidates by about 4096. A handful of
+    rows is then sorted (a distributed top-k) to pick the exact one.
     """
     prefix = ""
     remaining = k
@@ -150,15 +151,16 @@ def _kth_smallest(df: DataFrame, hash_col: str, key_cols: list[str], k: int, n:
 
 
 def hash_split(df: DataFrame, key_cols: list[str], fraction: float = 0.2, seed: int = 42,
-               split_col: str = "split") -> DataFrame:
+               split_col: str = "split", n: int | None = None) -> DataFrame:
     """Seeded, reproducible, exact split: ``validation`` gets the ceil(fraction x n) rows
     with the smallest md5 of ``'<seed>|<keys>'`` (ties by the keys), the rest ``train``.
 
     Keys must identify rows. The result does not depend on partitioning.
-    Raises when the training side would be empty.
+    Raises when the training side would be empty. ``n`` is the row count,
+    when the caller already knows it.
     """
     hashed = df.withColumn("_h", split_hash(seed, key_cols))
-    n = hashed.count()
+    n = hashed.count() if n is None else n
     k = math.ceil(Fraction(str(fraction)) * n)
     if n - k <= 0:
         raise ValueError(f"training side would be empty: {n} rows, {k} for validation")

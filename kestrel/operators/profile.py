@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,7 +79,7 @@ def _moments(df: DataFrame, columns: list[str], finite_only: bool = False) -> di
 
 
 def exact_order_statistics(df: DataFrame, wanted: dict[str, list[int]], stats: dict[str, dict],
-                           bins: int = 512, collect_limit: int = 20_000) -> dict[tuple[str, int], float]:
+                           bins: int = 1024, collect_limit: int = 50_000) -> dict[tuple[str, int], float]:
     """Values at 0-based ranks of the sorted non-missing values of each column.
 
     ``wanted`` maps a column to its ranks; ``stats`` gives each column's
@@ -120,22 +123,38 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[int]], stats: d
                     if row["vmin"] == row["vmax"]:
                         result[t] = row["vmin"]
                         del pending[t]
+                    elif row["n"] <= collect_limit:
+                        pending[t] = [col, rank, row["vmin"], row["vmax"]]
+                        small.append(t)
                     else:
                         pending[t] = [col, rank, row["vmin"], row["vmax"]]
-                        if row["n"] <= collect_limit:
-                            small.append(t)
                     break
                 below += row["n"]
-        for t in small:
-            col, rank, lo, hi = pending.pop(t)
-            vals = (
-                long.filter((F.col("column_name") == col) & (F.col("value") >= lo) & (F.col("value") <= hi))
-                .select("value").orderBy("value").limit(rank + 1).collect()
-            )
-            result[t] = vals[rank]["value"]
+        if small:
+            result.update(_finish_small(long, {t: pending.pop(t) for t in small}))
     return result
 
 
+def _finish_small(long: DataFrame, targets: dict) -> dict:
+    """Pick the exact values of targets whose interval holds few values, in one job:
+    each target's values are ranked inside its own interval by a window over
+    that interval only (bounded by the collect limit)."""
+    spark = long.sparkSession
+    ids = list(targets)
+    table = spark.createDataFrame(
+        [(i, targets[t][0], int(targets[t][1]), float(targets[t][2]), float(targets[t][3])) for i, t in enumerate(ids)],
+        "target long, column_name string, rank long, lo double, hi double",
+    )
+    inside = long.join(F.broadcast(table), "column_name").filter(
+        (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+    )
+    ranked = inside.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("target").orderBy("value")) - 1
+    ).filter(F.col("_r") == F.col("rank"))
+    picked = {r["target"]: r["value"] for r in ranked.select("target", "value").collect()}
+    return {t: picked[i] for i, t in enumerate(ids)}
+
+
 def _interpolate(lo: float, hi: float, frac: float) -> float:
     if frac == 0 or lo == hi:
         return lo
@@ -236,15 +255,37 @@ def _bin_of(x: Column, lo: float, step: float, bins: int) -> Column:
     return F.when(x.isNotNull(), b2.cast("int"))
 
 
+def _kernel_sums(params: dict[str, tuple]):
+    """``mapInPandas`` function: per partition, the weighted Gaussian kernel sums of its
+    distinct values at every grid point, vectorised with NumPy in bounded chunks."""
+
+    def run(batches):
+        grids = {c: (np.asarray(grid), h) for c, (_, h, grid, _) in params.items()}
+        sums = {c: np.zeros(len(g)) for c, (g, _) in grids.items()}
+        for pdf in batches:
+            for c, part in pdf.groupby("column_name"):
+                grid, h = grids[c]
+                values = part["value"].to_numpy(dtype=float)
+                weights = part["w"].to_numpy(dtype=float)
+                for i in range(0, len(values), 4096):
+                    z = (grid[None, :] - values[i:i + 4096, None]) / h
+                    sums[c] += (weights[i:i + 4096, None] * np.exp(-0.5 * z * z)).sum(axis=0)
+        rows = [(c, k, float(v)) for c, arr in sums.items() for k, v in enumerate(arr)]
+        yield pd.DataFrame(rows, columns=["column_name", "point", "kernel_sum"])
+
+    return run
+
+
 def density(df: DataFrame, columns: list[str], points: int = 200, hist_bins: int = 30) -> DataFrame:
     """Gaussian kernel density of each column's finite values on an even grid.
 
     Bandwidth is Scott's rule, ``h = std_samp * n^(-1/5)``; the grid runs from
     min to max in ``points`` steps. ``curve`` is the density on the count scale
-    of a ``hist_bins``-bin histogram. Equal values are grouped first, so the
-    kernel is evaluated once per distinct value and grid point, as one sum
-    aggregate per grid point (no rows are multiplied out). A column with
-    fewer than two values or no spread has no rows.
+    of a ``hist_bins``-bin histogram. Equal values are grouped first (a
+    shuffle of distinct values with their counts); each task then adds up the
+    kernels of its values at every grid point with NumPy and emits one partial
+    sum per grid point, so only ``points`` rows per task reach the final sum.
+    A column with fewer than two values or no spread has no rows.
     """
     spark = df.sparkSession
     stats = _moments(df, columns, finite_only=True)
@@ -265,18 +306,14 @@ def density(df: DataFrame, columns: list[str], points: int = 200, hist_bins: int
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("w"))
     )
-    aggs = []
-    for c, (_, h, grid, _) in params.items():
-        is_c = F.col("column_name") == c
-        for k, x in enumerate(grid):
-            z = (F.lit(x) - F.col("value")) / F.lit(h)
-            aggs.append(F.sum(F.when(is_c, F.col("w") * F.exp(F.lit(-0.5) * z * z))).alias(f"{c}__{k}"))
-    sums = values.agg(*aggs).collect()[0]
+    partial = values.mapInPandas(_kernel_sums(params), "column_name string, point int, kernel_sum double")
+    sums = {(r["column_name"], r["point"]): r["kernel_sum"]
+            for r in partial.groupBy("column_name", "point").agg(F.sum("kernel_sum").alias("kernel_sum")).collect()}
     rows = []
     norm = math.sqrt(2 * math.pi)
     for c, (n, h, grid, binw) in params.items():
         for k, x in enumerate(grid):
-            d = sums[f"{c}__{k}"] / (n * h * norm)
+            d = sums.get((c, k), 0.0) / (n * h * norm)
             rows.append((c, k, x, d, d * n * binw))
     return spark.createDataFrame(rows, schema)
 
