@@ -79,15 +79,18 @@ def accepted_calls_priced(spark: SparkSession, data_dir: str, max_calls: int = M
     parsed = parsed_requests(spark, data_dir)
     valid = parsed.filter(F.col("status") == P.OK)
     capped = cap_calls(valid, "client_id", "received_at", "request_id", max_calls, period_seconds)
-    limited = capped.withColumn(
-        "status", F.when(F.col("accepted"), F.col("status")).otherwise(F.lit(RATE_LIMITED))
-    ).drop("accepted")
-    checked = P.check_quantity(limited.filter(F.col("status") == P.OK)).drop("accepted")
-    priced = P.quote(checked)
-    rejected = limited.filter(F.col("status") == RATE_LIMITED).withColumn("total_price", F.lit(None).cast("double"))
-    invalid = parsed.filter(F.col("status") != P.OK).withColumn("total_price", F.lit(None).cast("double"))
-    cols = ["request_id", "client_id", "status", "total_price"]
-    return priced.select(*cols).unionByName(rejected.select(*cols)).unionByName(invalid.select(*cols))
+    ok = F.col("accepted") & (F.col("quantity") > 0)
+    decided = capped.select(
+        "request_id", "client_id",
+        F.when(~F.col("accepted"), F.lit(RATE_LIMITED))
+        .when(F.col("quantity") <= 0, F.lit(P.INVALID_QUANTITY))
+        .otherwise(F.lit(P.OK)).alias("status"),
+        F.when(ok, F.lit(P.DEFAULT_UNIT_PRICE) * F.col("quantity")).alias("total_price"),
+    )
+    invalid = parsed.filter(F.col("status") != P.OK).select(
+        "request_id", "client_id", "status", F.lit(None).cast("double").alias("total_price")
+    )
+    return decided.unionByName(invalid)
 
 
 # Reference SQL (DuckDB dialect): a recursive fold per client carrying the

@@ -39,6 +39,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _as_instants(df)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Row groups bound how finely a Parquet file splits, so a table stored as
+    a few large files would run row-heavy work (JSON or CSV parsing) in a
+    few tasks. Planning the scan costs no job; the round-robin shuffle is
+    only added when the scan is too coarse.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def _as_instants(df: DataFrame) -> DataFrame:
     cols = []
     changed = False
