@@ -36,6 +36,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import run_dir
+
 MICROS = 1_000_000
 BUCKET_MICROS = 3600 * MICROS
 
@@ -67,26 +69,47 @@ def _segments(df: DataFrame, key: str, ts: str, tie: str, period_us: int, bucket
     )
 
 
-def _fold(settings: list[tuple[int, int]], key: str, out_cols: list[str]):
-    """Build the ``mapInPandas`` function folding sorted rows of each (key, segment)."""
+def _fold(settings: list[tuple[int, int]], key: str, out_cols: list[str], row_cols: list[str]):
+    """Build the ``mapInPandas`` function folding the sorted rows of each chunk.
+
+    Each chunk starts from its ``_init`` state (one list of accepted times per
+    setting; NULL means empty). Besides the rows with their flags, one state
+    row per chunk carries the accepted times that can still matter after it.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         windows = [deque() for _ in settings]
+        last_t = None
+        states: list[dict] = []
+
+        def close():
+            if current is None:
+                return
+            kept = [[a for a in w if a > last_t - period] for w, (_, period) in zip(windows, settings)]
+            states.append({key: current[0], "_seg": current[1], "_c": current[2], "_state": kept})
+
         for pdf in batches:
             if pdf.empty:
                 continue
             keys = pdf[key].to_numpy(dtype=object)
             segs = pdf["_seg"].to_numpy(dtype=np.int64)
+            chunks = pdf["_c"].to_numpy(dtype=np.int64)
             times = pdf["_t"].to_numpy(dtype=np.int64)
+            inits = pdf["_init"].to_numpy(dtype=object)
             flags = [np.zeros(len(pdf), dtype=bool) for _ in settings]
             for i in range(len(pdf)):
-                ident = (keys[i], segs[i])
+                ident = (keys[i], segs[i], chunks[i])
                 if ident != current:
+                    close()
                     current = ident
-                    for w in windows:
+                    init = inits[i]
+                    for j, w in enumerate(windows):
                         w.clear()
+                        if init is not None and init[j] is not None:
+                            w.extend(int(a) for a in init[j])
                 t = times[i]
+                last_t = t
                 for j, (limit, period) in enumerate(settings):
                     w = windows[j]
                     while w and w[0] <= t - period:
@@ -94,32 +117,104 @@ def _fold(settings: list[tuple[int, int]], key: str, out_cols: list[str]):
                     if len(w) < limit:
                         w.append(t)
                         flags[j][i] = True
-            out = pdf.drop(columns=["_t", "_seg"])
+            out = pdf[row_cols].copy()
             for name, f in zip(out_cols, flags):
                 out[name] = f
+            out["_state"] = None
+            out["_kind"] = "row"
             yield out
+        close()
+        if states:
+            st = pd.DataFrame(states)
+            for c in row_cols:
+                if c not in st.columns:
+                    st[c] = None
+            for name in out_cols:
+                st[name] = None
+            st["_kind"] = "state"
+            yield st[[*row_cols, *out_cols, "_state", "_kind"]]
 
     return run
 
 
 def cap_events(df: DataFrame, key: str, ts: str, tie: str, settings: list[tuple[int, float]],
-               num_partitions: int | None = None, bucket_us: int = BUCKET_MICROS) -> DataFrame:
+               num_partitions: int | None = None, bucket_us: int = BUCKET_MICROS,
+               chunk_seconds: float = 600, work_dir: str | None = None) -> DataFrame:
     """Add one boolean ``accepted_<max_calls>_<period>`` column per (max_calls, period_seconds) setting.
 
     ``df`` must hold one row per event (remove replays first); ``key`` and
     ``ts`` must not be NULL.
+
+    Segments longer than ``chunk_seconds`` are cut into chunks that are folded
+    in parallel. Round one folds every chunk from empty state; each later
+    round refolds only the chunks whose incoming state -- the final state of
+    the chunk before -- changed, until none changes. The first chunk of a
+    segment is right from the start, so by induction the fixed point is the
+    sequential result; a chunk's fold usually meets its earlier trajectory
+    within a few periods, so two or three rounds suffice. Rows and round
+    results are written below the shared folder.
     """
     spark = df.sparkSession
-    micro_settings = [(int(m), int(round(p * MICROS))) for m, p in settings]
-    longest = max(p for _, p in micro_settings)
-    seg = _segments(df, key, ts, tie, longest, bucket_us)
+    micro = [(int(m), int(round(p * MICROS))) for m, p in settings]
+    longest = max(p for _, p in micro)
+    # Chunks of at least 20 periods let a refold meet its earlier trajectory
+    # inside the chunk, which keeps the number of rounds small.
+    chunk_us = max(int(round(chunk_seconds * MICROS)), 20 * longest)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = seg.repartition(n, key, "_seg").sortWithinPartitions(key, "_seg", "_t", tie)
+    work = work_dir or run_dir(spark, "frequency_cap")
     out_cols = [accepted_column(m, p) for m, p in settings]
+    chunk = [key, "_seg", "_c"]
+
+    seg = _segments(df, key, ts, tie, longest, bucket_us)
+    seg = seg.withColumn("_c", F.floor((F.col("_t") - F.col("_seg")) / F.lit(chunk_us)))
+    seg.write.mode("overwrite").parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    row_cols = rows.columns
+    state_type = "array<array<bigint>>"
     schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + [f"`{c}` boolean" for c in out_cols]
+        [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields]
+        + [f"`{c}` boolean" for c in out_cols] + [f"`_state` {state_type}", "`_kind` string"]
     )
-    return ordered.mapInPandas(_fold(micro_settings, key, out_cols), schema)
+    fold = _fold(micro, key, out_cols, row_cols)
+
+    def run_round(selected: DataFrame, r: int) -> None:
+        (selected.repartition(n, *chunk).sortWithinPartitions(*chunk, "_t", tie)
+         .mapInPandas(fold, schema).withColumn("_round", F.lit(r))
+         .write.mode("overwrite").parquet(f"{work}/round_{r}"))
+
+    run_round(rows.withColumn("_init", F.lit(None).cast(state_type)), 1)
+    longest_chain = rows.agg(F.max("_c")).collect()[0][0] or 0
+    if longest_chain == 0:
+        # No segment spans two chunks: every chunk started from its true state.
+        first = spark.read.parquet(f"{work}/round_1").filter(F.col("_kind") == "row")
+        return first.select(*[F.col(f.name) for f in df.schema.fields], *out_cols)
+    # Each chunk's latest round, the state it started from and its final state.
+    spark.read.parquet(f"{work}/round_1").filter(F.col("_kind") == "state").select(
+        *chunk, "_round", F.lit(None).cast(state_type).alias("_init"), "_state"
+    ).write.mode("overwrite").parquet(f"{work}/chunks_1")
+    r = 1
+    while True:
+        chunks = spark.read.parquet(f"{work}/chunks_{r}")
+        incoming = chunks.select(key, "_seg", (F.col("_c") + 1).alias("_c"), F.col("_state").alias("_next_init"))
+        nxt, init = F.col("_next_init"), F.col("_init")
+        changed = chunks.join(incoming, chunk).filter(init.isNull() | (init != nxt)).select(
+            *chunk, nxt.alias("_init"))
+        changed.write.mode("overwrite").parquet(f"{work}/changed_{r}")
+        changed = spark.read.parquet(f"{work}/changed_{r}")
+        if changed.limit(1).count() == 0:
+            break
+        if r > longest_chain + 1:
+            raise RuntimeError("frequency-cap rounds did not settle; chunk states are inconsistent")
+        r += 1
+        run_round(rows.join(changed, chunk), r)
+        fresh = spark.read.parquet(f"{work}/round_{r}").filter(F.col("_kind") == "state").join(
+            changed, chunk).select(*chunk, "_round", "_init", "_state")
+        chunks.join(changed, chunk, "left_anti").unionByName(fresh).write.mode("overwrite").parquet(
+            f"{work}/chunks_{r}")
+    latest = spark.read.parquet(f"{work}/chunks_{r}").select(*chunk, "_round")
+    results = spark.read.parquet(*[f"{work}/round_{i}" for i in range(1, r + 1)]).filter(F.col("_kind") == "row")
+    final = results.join(latest, [*chunk, "_round"], "left_semi")
+    return final.select(*[F.col(f.name) for f in df.schema.fields], *out_cols)
 
 
 def cap_calls(df: DataFrame, key: str, ts: str, tie: str, max_calls: int = 5, period_seconds: float = 10,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -93,3 +94,28 @@ def test_accepted_calls_priced(spark, data_root):
         elif r.status != "rate_limited":
             assert (r.status, r.total_price) == (p.status, p.total_price)
     assert any(r.status == "rate_limited" for r in result.values())
+
+
+def test_chunked_fold_of_a_key_that_never_pauses(spark, tmp_path):
+    rng = random.Random(11)
+    rows, t = [], 0.0
+    for i in range(4000):
+        t += rng.choice([0.0, 0.05, 0.3, 0.9, 1.7, 2.5])
+        rows.append((i, "hot", round(t, 6)))
+    for i in range(4000, 4300):
+        rows.append((i, "calm", (i - 4000) * 3.3))
+    df = _events(spark, rows).repartition(5)
+    settings = [(5, 10), (2, 1), (10, 60)]
+    got = {r.event_id: r for r in cap_events(df, "key", "ts", "event_id", settings, chunk_seconds=0,
+                                             work_dir=str(tmp_path / "cap")).collect()}
+    assert len(got) == len(rows)
+    for key in ("hot", "calm"):
+        mine = sorted([(s, e) for e, k, s in rows if k == key])
+        times = [round(s * 1_000_000) for s, _ in mine]
+        for m, p in settings:
+            want = fold(times, m, p * 1_000_000)
+            assert [got[e][f"accepted_{m}_{p}"] for _, e in mine] == want, (key, m, p)
+    rounds = [d for d in os.listdir(tmp_path / "cap") if d.startswith("round_")]
+    assert len(rounds) >= 2
+    chunks = spark.read.parquet(str(tmp_path / "cap" / "rows")).select("_c").distinct().count()
+    assert chunks > 2
