@@ -24,9 +24,12 @@ DEFAULT_UNIT_PRICE = 10.0
 REQUEST_FIELDS = ("product_id", "quantity")
 
 
-def distinct_requests(requests: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request id; replays are exact copies, so any copy will do."""
-    return requests.dropDuplicates([key])
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """One row per request: replays are exact copies of their request, so
+    de-duplicating whole rows keeps one per ``request_id``. Grouping on all
+    (narrow, already parsed) columns runs as a hash aggregate with map-side
+    de-duplication, where ``dropDuplicates`` on the id would sort."""
+    return requests.distinct()
 
 
 def parse_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:

@@ -76,7 +76,7 @@ def accepted_calls_priced(spark: SparkSession, data_dir: str, max_calls: int = M
     the cap are ``rate_limited``; accepted calls with quantity <= 0 are
     ``invalid_quantity`` (they did use quota); the rest are ``ok`` and priced.
     """
-    parsed = parsed_requests(spark, data_dir)
+    parsed = parsed_requests(spark, data_dir, ("client_id", "received_at"))
     valid = parsed.filter(F.col("status") == P.OK)
     capped = cap_calls(valid, "client_id", "received_at", "request_id", max_calls, period_seconds)
     ok = F.col("accepted") & (F.col("quantity") > 0)

@@ -30,7 +30,7 @@ def demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct observations with no missing cell."""
-    return drop_missing(demand(spark, data_dir)).dropDuplicates([KEY])
+    return drop_missing(demand(spark, data_dir)).distinct()
 
 
 def mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
