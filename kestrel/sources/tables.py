@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +35,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; timestamps without zone are taken as UTC instants."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one table; timestamps without zone are taken as UTC instants.
+
+    A missing table raises ``FileNotFoundError`` (checked by Spark on the
+    file system the path names, which may be remote).
+    """
+    path = table_path(data_dir, name)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise FileNotFoundError(path) from exc
+        raise
     return _as_instants(df)
 
 
