@@ -95,18 +95,18 @@ def accepted_calls_priced(spark: SparkSession, data_dir: str, max_calls: int = M
 
 # Reference SQL (DuckDB dialect): a recursive fold per client carrying the
 # accepted timestamps of the last period.
-def _cap_sql(source: str, max_calls: int, period_us: int) -> str:
+def _cap_sql(source: str, max_calls: int, period_us: int, name: str = "") -> str:
     live = f"list_filter(r.acc, lambda x: x > epoch_us(o.received_at) - {period_us})"
-    return f"""ordered AS (
+    return f"""ordered{name} AS (
     SELECT client_id, request_id, received_at,
            row_number() OVER (PARTITION BY client_id ORDER BY received_at, request_id) AS rn FROM {source}
-), fold(client_id, rn, request_id, received_at, acc, accepted) AS (
-    SELECT client_id, rn, request_id, received_at, [epoch_us(received_at)], true FROM ordered WHERE rn = 1
+), fold{name}(client_id, rn, request_id, received_at, acc, accepted) AS (
+    SELECT client_id, rn, request_id, received_at, [epoch_us(received_at)], true FROM ordered{name} WHERE rn = 1
     UNION ALL
     SELECT o.client_id, o.rn, o.request_id, o.received_at,
            CASE WHEN len({live}) < {max_calls} THEN list_append({live}, epoch_us(o.received_at)) ELSE {live} END,
            len({live}) < {max_calls}
-    FROM fold r JOIN ordered o ON o.client_id = r.client_id AND o.rn = r.rn + 1
+    FROM fold{name} r JOIN ordered{name} o ON o.client_id = r.client_id AND o.rn = r.rn + 1
 )"""
 
 
@@ -130,3 +130,12 @@ SELECT f.request_id, f.client_id,
 FROM fold f JOIN valid v USING (request_id)
 UNION ALL
 SELECT request_id, client_id, status, NULL AS total_price FROM parsed WHERE status = 'invalid_request'"""
+
+CAP_PARAMETER_SWEEP_SQL = "WITH RECURSIVE " + ",\n".join(
+    _cap_sql(_DISTINCT_CALLS, m, p * 1_000_000, f"_{m}_{p}") for m, p in SWEEP
+) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT CAST({m} AS INTEGER) AS max_calls, CAST({p} AS INTEGER) AS period_seconds, count(*) AS n_calls,
+       count(*) FILTER (WHERE accepted) AS n_accepted, count(*) FILTER (WHERE NOT accepted) AS n_rejected,
+       count(DISTINCT client_id) FILTER (WHERE NOT accepted) AS n_clients_limited FROM fold_{m}_{p}"""
+    for m, p in SWEEP
+)

@@ -66,6 +66,7 @@ def test_matches_sequential_fold_on_random_bursts(spark):
     ("cap_client_calls", jobs.CAP_CLIENT_CALLS_SQL, ["request_id"]),
     ("rejected_calls_per_client", jobs.REJECTED_CALLS_PER_CLIENT_SQL, ["client_id"]),
     ("accepted_calls_priced", jobs.ACCEPTED_CALLS_PRICED_SQL, ["request_id"]),
+    ("cap_parameter_sweep", jobs.CAP_PARAMETER_SWEEP_SQL, ["max_calls", "period_seconds"]),
 ])
 def test_jobs_match_reference_sql(spark, data_root, name, sql, key):
     data_dir = f"{data_root}/odd"
