@@ -77,7 +77,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     blocks = docs.rdd.getNumPartitions()
     at = [k / blocks for k in range(1, blocks)]
     cuts = docs.agg(F.percentile_approx("doc_id", at, 20 * blocks)).first()[0] if at else []
-    splits = [-float("inf"), *sorted({float(c) for c in cuts or []}), float("inf")]
+    splits = [-float("inf"), *sorted({float(c) for c in cuts or [0]}), float("inf")]
     keyed = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf"))))
     keyed = Bucketizer(splits=splits, inputCol="key", outputCol="block").transform(keyed).withColumn("block", F.col("block").cast("int"))
     heads = sorted((r["block"], r["head"]) for r in keyed.groupBy("block").agg(F.max("key").alias("head")).collect())

@@ -13,7 +13,7 @@ from kestrel.llm.common import read_documents
 from kestrel.llm.words import Words, mix, text_chunks, words_of
 from kestrel.sources.tables import read_table
 
-WORD_BITS, PAIR_BITS = 18, 20
+WORD_BITS, PAIR_BITS = 17, 19
 PAIR_WEIGHT, ADDED = 0.7, 0.5
 
 
@@ -80,9 +80,11 @@ def cross_entropy_difference(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
     sums = rows.mapInArrow(_count, "slot long, target long, background long").groupBy("slot").agg(
-        F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
+        F.sum("background").cast("float"), F.sum("target").cast("float")).select(F.col("slot").cast("int"), "*").toArrow()
     counts = np.zeros((2, TABLE_SIZE), np.float32)
-    counts[:, sums["slot"].to_numpy(np.int64)] = sums[["background", "target"]].to_numpy().T
+    for side in (0, 1):
+        counts[side, sums.column(0).to_numpy()] = sums.column(side + 2).to_numpy()
+    del sums
     model = docs.sparkSession.sparkContext.broadcast(counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
