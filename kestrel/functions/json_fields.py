@@ -36,10 +36,15 @@ def parse_object(body: Column) -> tuple[Column, Column]:
     give ``is_object`` false.
     """
     trimmed = F.trim(body, F.lit(JSON_WHITESPACE))
-    variant = F.try_parse_json(body)
-    # A document that parses and starts with "{" is an object; the closing
-    # brace check rejects text after it, which the parser would ignore.
-    is_object = trimmed.startswith("{") & trimmed.endswith("}") & variant.isNotNull()
+    # The parser ignores text after a document. As the element of a list, a
+    # body with anything behind its object is malformed or has a second
+    # element; only a body that closes the list itself could pass, and inside
+    # an object that one is malformed too.
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    variant = F.try_variant_get(parsed, "$[0]", "variant")
+    one = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    closed = F.when(body.contains("]"), F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}"))).isNotNull()).otherwise(True)
+    is_object = trimmed.startswith("{") & trimmed.endswith("}") & variant.isNotNull() & one & closed
     return variant, F.coalesce(is_object, F.lit(False))
 
 

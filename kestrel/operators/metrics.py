@@ -19,13 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.missing import finite
-
 
 def squared_error(df: DataFrame, label: str, prediction: str, group_cols: list[str] | None = None) -> DataFrame:
-    """``n_scored`` and ``mse`` over rows where both values are finite."""
+    """``n_scored`` and ``mse`` over rows where both values are present (not NULL or NaN)."""
     g = group_cols or []
-    err = F.when(finite(F.col(label)).isNotNull() & finite(F.col(prediction)).isNotNull(),
+    err = F.when(~F.isnan(label) & ~F.isnan(prediction) & F.col(label).isNotNull() & F.col(prediction).isNotNull(),
                  F.pow(F.col(label) - F.col(prediction), 2))
     return df.groupBy(*g).agg(F.count(err).alias("n_scored"), F.avg(err).alias("mse"))
 

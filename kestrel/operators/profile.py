@@ -84,18 +84,34 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[int]], stats: d
 
     ``wanted`` maps a column to its ranks; ``stats`` gives each column's
     ``count``, ``min`` and ``max``. All pending ranks share each pass.
+    Infinities are counted at their ends, and only finite values narrowed.
     """
     spark = df.sparkSession
     long = _long_values(df, list(wanted))
+    result: dict[tuple[str, int], float] = {}
+    unbounded = [c for c in wanted if math.isinf(stats[c]["min"]) or math.isinf(stats[c]["max"])]
+    if unbounded:
+        finite_stats = _moments(df, unbounded, finite_only=True)
+        below = df.agg(*[F.count_if(F.col(c) == float("-inf")).alias(c) for c in unbounded]).first()
+        wanted, stats = dict(wanted), {**stats, **finite_stats}
+        for c in unbounded:
+            n = finite_stats[c]["count"]
+            inner = []
+            for r in wanted[c]:
+                if below[c] <= r < below[c] + n:
+                    inner.append(r)
+                else:
+                    result[(c, r)] = float("-inf") if r < below[c] else float("inf")
+            wanted[c] = inner
+    skipped = {c: below[c] for c in unbounded}
     # target -> [column, rank within interval, lo, hi]
     pending = {}
-    result: dict[tuple[str, int], float] = {}
     for c, ranks in wanted.items():
         for r in set(ranks):
             if stats[c]["min"] == stats[c]["max"]:
                 result[(c, r)] = stats[c]["min"]
             else:
-                pending[(c, r)] = [c, r, stats[c]["min"], stats[c]["max"]]
+                pending[(c, r)] = [c, r - skipped.get(c, 0), stats[c]["min"], stats[c]["max"]]
     while pending:
         ids = list(pending)
         targets = spark.createDataFrame(
@@ -126,6 +142,8 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[int]], stats: d
                     elif row["n"] <= collect_limit:
                         pending[t] = [col, rank, row["vmin"], row["vmax"]]
                         small.append(t)
+                    elif [row["vmin"], row["vmax"]] == pending[t][2:]:
+                        raise ArithmeticError(f"the values of {col} cannot be told apart between {row['vmin']} and {row['vmax']}")
                     else:
                         pending[t] = [col, rank, row["vmin"], row["vmax"]]
                     break
@@ -318,6 +336,21 @@ def density(df: DataFrame, columns: list[str], points: int = 200, hist_bins: int
     return spark.createDataFrame(rows, schema)
 
 
+def describe_text(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``count, unique, top, freq`` of each text column, values compared exactly as stored.
+
+    Ties for ``top`` go to the smallest value by code points. A column of
+    NULLs has counts 0 and no top value. Each value is counted before any
+    comparison, so a common value is reduced within the tasks.
+    """
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
+    counts = cells.groupBy("column_name", "value").agg(F.count("value").alias("n"))
+    best = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("less"), "value")))
+    return counts.groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.count("value").alias("unique"), best.alias("best")
+    ).select("column_name", "count", "unique", F.col("best.value").alias("top"), (-F.col("best.less")).alias("freq"))
+
+
 def correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair, pairwise-complete, in long form.
 
@@ -340,7 +373,7 @@ def correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     out = []
     for i, (a, b) in enumerate(pairs):
         n, sxx, syy, sxy = row[f"n{i}"], row[f"sxx{i}"], row[f"syy{i}"], row[f"sxy{i}"]
-        if n is None or n < 2 or not sxx or not syy:
+        if n is None or n < 2 or not sxx or not syy or math.isnan(sxx * syy * sxy) or math.isinf(sxx * syy):
             r = None
         elif a == b:
             r = 1.0

@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Keeps the state of streams on disk instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -47,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
         checkpoint = spark.sparkContext.getCheckpointDir()
         # setCheckpointDir appends a unique child folder; share its parent.
         base = checkpoint.rstrip("/").rsplit("/", 1)[0] if checkpoint else None
-    if not base and spark.sparkContext.master.startswith("local"):
+    if not base and spark.sparkContext.master.partition("[")[0] == "local":
         # A single-machine session has no cluster folder; a private temporary
         # folder is shared by all of its executor threads.
         base = tempfile.mkdtemp(prefix="kestrel-shared-")
@@ -70,3 +72,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Replays arrive a few rows after their original; an hour of event time
-# covers them with room to spare while keeping de-duplication state bounded.
+# Replays are stored a few rows after their original; an hour of ingestion
+# time covers them with room to spare while keeping state bounded. The clock is
+# the micro-batch's own, so a request is never too late, however old it is.
 REPLAY_WINDOW = "1 hour"
+INGESTED = "ingested_at"
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool = True,
