@@ -17,6 +17,8 @@ from kestrel.llm.words import Words, mix, shingles, text_chunks, words_of
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
+# Slots of the filter that keeps most texts out of a shuffle: at most 2**20 words of 64.
+FILTER_SLOTS = 1 << 26
 
 
 def prob_min_hash(elements: np.ndarray, owners: np.ndarray, weights: np.ndarray, n_sets: int, size: int) -> np.ndarray:
@@ -104,6 +106,21 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["a"], part["b"]], ["a", "b"]).filter(pa.array(alike))
 
 
+def _sift(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` into rows whose doc_id may be among ``ids(id)`` and rows whose doc_id is not.
+
+    A bit for each hashed id decides, so only the first part needs an exact
+    join. The bits are broadcast: a million rows at most.
+    """
+    word = lambda c: F.floor(F.pmod(F.xxhash64(c), F.lit(FILTER_SLOTS)) / 64).cast("int")
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(c), F.lit(64)).cast("int"))
+    bits = written(ids.groupBy(word("id").alias("word")).agg(F.bit_or(bit("id")).alias("bits")), "filter")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("key"))
+    keyed = keyed.join(F.broadcast(bits), word("key") == F.col("word"), "left")
+    may = F.coalesce(F.col("bits").bitwiseAND(bit("key")) != 0, F.lit(False))
+    return keyed.where(may).select("row.*"), keyed.where(~may).select("row.*")
+
+
 def _classes(docs: DataFrame) -> DataFrame:
     """``doc_id, content`` of every row with its class's ``first`` (doc_id, content) and the ``copies`` of its words."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -121,7 +138,7 @@ def _classes(docs: DataFrame) -> DataFrame:
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     ids = nodes.join(wanted, "content", "left_semi").select(F.col("doc_id").alias("id")).distinct()
-    texts = rows.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
+    texts = _sift(rows, ids)[0].join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
     texts = texts.mapInArrow(_contents, "content binary, text string").groupBy("content").agg(F.first("text").alias("text"))
     texts = written(texts, "compared-texts")
     compared = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
@@ -167,9 +184,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     id_ = F.col("doc_id").cast("long")
     repeated = members.groupBy(F.col("doc_id").alias("id")).count().where("count > 1 or id is null").select("id")
     stay = first.select(F.col("doc_id").alias("id")).join(repeated, "id", "left_anti")
-    unique = docs.join(stay, id_ == F.col("id"), "left_semi")
+    leave = members.select(F.col("doc_id").alias("id")).distinct().join(stay, "id", "left_anti")
+    doubtful, certain = _sift(docs, leave)
+    unique = certain.unionByName(doubtful.join(stay, id_ == F.col("id"), "left_semi"))
     # Rows that share a doc_id are told apart by their words.
-    shared = docs.join(repeated, id_.eqNullSafe(F.col("id")), "left_semi").select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    shared = doubtful.join(repeated, id_.eqNullSafe(F.col("id")), "left_semi").select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
     shared = shared.mapInArrow(_with_content, T.StructType([shared.schema["row"], T.StructField("content", T.BinaryType())]))
     first = first.select(F.col("doc_id").alias("id"), F.col("content").alias("words"))
     chosen = shared.join(first, (F.col("content") == F.col("words")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("id")), "left_semi")
