@@ -129,10 +129,15 @@ def _classes(docs: DataFrame) -> DataFrame:
                                           F.first("bands").alias("bands"))
     nodes = written(nodes, "texts")
     entries = nodes.select("content", F.posexplode("bands").alias("band", "key"))
+    shared = entries.groupBy("band", "key").agg(F.count("*").alias("texts")).where("texts > 1")
+    entries = written(entries.join(shared, ["band", "key"]), "buckets")
+    # A text that others were edited from meets more texts than any of its edits does.
+    met = entries.groupBy("content").agg(F.sum("texts").alias("met"))
     order = F.struct(F.xxhash64("content", F.col("band") % 2), "content")
-    ends = entries.groupBy("band", "key").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low != high")
-    pairs = entries.join(ends, ["band", "key"]).select(
-        "content", F.explode(F.array("low.content", "high.content")).alias("other")).where("content != other")
+    pivots = entries.join(met, "content").groupBy("band", "key").agg(
+        F.min(order).alias("low"), F.max(order).alias("high"), F.max(F.struct("met", "content")).alias("centre"))
+    pairs = entries.join(pivots, ["band", "key"]).select(
+        "content", F.explode(F.array("low.content", "high.content", "centre.content")).alias("other")).where("content != other")
     pairs = written(pairs.select(F.greatest("content", "other").alias("a"), F.least("content", "other").alias("b")).distinct(),
                     "candidates")
 
@@ -163,9 +168,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Texts with the same words are one node from the start. Signatures band
     the nodes into buckets. In a bucket each node is compared with the two
-    ends of a random order, which alternates between bands; this covers all
-    pairs of a small bucket and needs only as many pairs as there are nodes
-    in a large one, where texts stay connected through each other.
+    ends of a random order, which alternates between bands, and with the node
+    that shares buckets with the most others. This covers all pairs of a small
+    bucket and grows only with the number of nodes in a large one, where edits
+    stay connected through the text that they were made from.
 
     Every row returns once, repeated doc_ids included. Null and empty texts
     and texts without words are copies of each other; a null doc_id counts

@@ -244,3 +244,17 @@ def test_odd_rows_and_empty_tables(spark, odd_rows):
     for rows in (odd_rows, []):
         assert tokens.attribute_tokens(table(spark, rows), path).select("doc_id").distinct().count() == len({r[0] for r in rows})
         assert decontamination.drop_leaking(table(spark, rows), items).count() <= len(rows)
+
+
+def test_edits_are_linked_through_their_original(spark):
+    # Invented words. Each edit is 0.86 similar to the original but only 0.74 to the other edits.
+    original = [f"w{i}" for i in range(400)]
+    texts = [original]
+    for n in range(300):
+        edit = list(original)
+        for at in random.Random(n).sample(range(5, 395, 6), 6):
+            edit[at] = f"e{n}x{at}"
+        texts.append(edit)
+    rows = [(7000 - n, " ".join(words)) for n, words in enumerate(texts)]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id) for r in classes} == {(doc_id, 6700) for doc_id, _ in rows}
