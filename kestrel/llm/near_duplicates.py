@@ -19,6 +19,12 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
 # Slots of the filter that keeps most texts out of a shuffle: at most 2**20 words of 64.
 FILTER_SLOTS = 1 << 26
+# Fine signatures keep two bits of each of 1,024 registers. Texts of a similarity of 0.8 agree in
+# about 870 of them, and fewer than one pair in 5,000 in less than 828.
+REGISTERS, ALIKE_REGISTERS = 1024, 828
+MARKS = [f"mark_{i}" for i in range(2 * REGISTERS // 64)]
+# Rows on each side of one block of comparisons within a bucket.
+BLOCK_ROWS = 1_000
 
 
 def prob_min_hash(elements: np.ndarray, owners: np.ndarray, weights: np.ndarray, n_sets: int, size: int) -> np.ndarray:
@@ -72,13 +78,24 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = prob_min_hash(*_weighted_shingles(words), part.num_rows, BANDS * BAND_ROWS)
             bands = np.zeros((part.num_rows, BANDS), np.uint64)
             for k in range(BAND_ROWS):
-                bands = mix(bands * np.uint64(31) + rows.reshape(part.num_rows, BANDS, BAND_ROWS)[:, :, k])
+                bands = mix(bands * np.uint64(31) + rows[:, k::BAND_ROWS])
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"], pa.array(_content_keys(words), pa.binary()),
                 pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
             ], ["doc_id", "content", "bands"])
 
 
+def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two bits of each register of signatures in which every distinct shingle weighs the same."""
+    for batch in batches:
+        for part in text_chunks(batch):
+            found, owner, weights = _weighted_shingles(words_of(part["text"]))
+            rows = mix(prob_min_hash(found, owner, np.ones_like(weights), part.num_rows, REGISTERS))
+            bits = np.concatenate([rows & np.uint64(1), rows >> np.uint64(1) & np.uint64(1)], axis=1).astype(np.uint8)
+            marks = np.packbits(bits, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part["content"], *(pa.array(m) for m in marks.T)], ["content", *MARKS])
+
+
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_chunks(batch):
@@ -121,6 +138,76 @@ def _sift(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed.where(may).select("row.*"), keyed.where(~may).select("row.*")
 
 
+def _texts(contents: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """``content, text`` of the distinct nodes in ``contents(content)``."""
+    ids = nodes.join(contents, "content", "left_semi").select(F.col("doc_id").alias("id")).distinct()
+    texts = _sift(rows, ids)[0].join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
+    texts = texts.mapInArrow(_contents, "content binary, text string").groupBy("content").agg(F.first("text").alias("text"))
+    return written(texts, "compared-texts")
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs(a, b)`` of nodes whose texts are near duplicates."""
+    compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return compared.mapInArrow(_verify, "a binary, b binary")
+
+
+def _pivot_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs of each node with three nodes of each of its buckets."""
+    # A text that others were edited from meets more texts than any of its edits does.
+    met = entries.groupBy("content").agg(F.sum("texts").alias("met"))
+    order = F.struct(F.xxhash64("content", F.col("band") % 2), "content")
+    pivots = entries.join(met, "content").groupBy("band", "key").agg(
+        F.min(order).alias("low"), F.max(order).alias("high"), F.max(F.struct("met", "content")).alias("centre"))
+    pairs = entries.join(pivots, ["band", "key"]).select(
+        "content", F.explode(F.array("low.content", "high.content", "centre.content")).alias("other")).where("content != other")
+    return pairs.select(F.greatest("content", "other").alias("a"), F.least("content", "other").alias("b")).distinct()
+
+
+def _open_entries(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Entries of buckets whose nodes are in different components of ``nodes(content, component)``."""
+    placed = entries.select("content", "band", "key").join(nodes.select("content", "component"), "content")
+    parts = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
+    buckets = parts.groupBy("band", "key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"),
+                                               F.count("*").alias("parts")).where("parts > 1")
+    return placed.join(buckets, ["band", "key"]).select(
+        "band", "key", "content", "component", (F.col("component") != F.col("main.component")).alias("outside"),
+        F.ceil((F.col("all") - F.col("main.n")) / BLOCK_ROWS).cast("int").alias("blocks_a"),
+        F.ceil(F.col("all") / BLOCK_ROWS).cast("int").alias("blocks_b"))
+
+
+def _open_pairs(placed: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs of a bucket that are in different components and whose fine signatures are alike.
+
+    Nodes outside a bucket's largest component meet all others of the bucket,
+    in blocks, so that neither a large component nor a large bucket lands in one task.
+    """
+    placed = placed.join(signatures, "content")
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("content"), F.col(f"blocks_{own}")).cast("int").alias(f"block_{own}")
+        return rows.select("band", "key", "content", "component", "bands", *MARKS, "outside", mine,
+                           F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1)).alias(f"block_{other}"))
+
+    a, b = side(placed.where("outside"), "a", "b").alias("a"), side(placed, "b", "a").alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("band", "key", "block_a", "block_b")]
+    differs = [F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}")) for m in MARKS]
+    half = len(MARKS) // 2
+    differing = sum((F.bit_count(x.bitwiseOR(y)) for x, y in zip(differs[:half], differs[half:])), F.lit(0))
+    once = ~F.col("b.outside") | (F.col("a.content") > F.col("b.content"))
+    alike = differing <= REGISTERS - ALIKE_REGISTERS
+    # Nodes that share several buckets meet in the first one.
+    first = F.array_position(F.zip_with("a.bands", "b.bands", lambda x, y: x == y), True) == F.col("a.band") + 1
+    met = a.join(b, [*same, F.col("a.component") != F.col("b.component"), once, alike, first])
+    return met.select(F.greatest("a.content", "b.content").alias("a"), F.least("a.content", "b.content").alias("b"))
+
+
+def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with their components merged along ``links(a, b)`` between components."""
+    member = connected_components(links).toDF("component", "merged")
+    return nodes.join(member, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
+
+
 def _classes(docs: DataFrame) -> DataFrame:
     """``doc_id, content`` of every row with its class's ``first`` (doc_id, content) and the ``copies`` of its words."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -131,27 +218,21 @@ def _classes(docs: DataFrame) -> DataFrame:
     entries = nodes.select("content", F.posexplode("bands").alias("band", "key"))
     shared = entries.groupBy("band", "key").agg(F.count("*").alias("texts")).where("texts > 1")
     entries = written(entries.join(shared, ["band", "key"]), "buckets")
-    # A text that others were edited from meets more texts than any of its edits does.
-    met = entries.groupBy("content").agg(F.sum("texts").alias("met"))
-    order = F.struct(F.xxhash64("content", F.col("band") % 2), "content")
-    pivots = entries.join(met, "content").groupBy("band", "key").agg(
-        F.min(order).alias("low"), F.max(order).alias("high"), F.max(F.struct("met", "content")).alias("centre"))
-    pairs = entries.join(pivots, ["band", "key"]).select(
-        "content", F.explode(F.array("low.content", "high.content", "centre.content")).alias("other")).where("content != other")
-    pairs = written(pairs.select(F.greatest("content", "other").alias("a"), F.least("content", "other").alias("b")).distinct(),
-                    "candidates")
+    bands, nodes = nodes.select("content", "bands"), nodes.drop("bands").withColumn("component", F.col("content"))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    ids = nodes.join(wanted, "content", "left_semi").select(F.col("doc_id").alias("id")).distinct()
-    texts = _sift(rows, ids)[0].join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
-    texts = texts.mapInArrow(_contents, "content binary, text string").groupBy("content").agg(F.first("text").alias("text"))
-    texts = written(texts, "compared-texts")
-    compared = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
-    links = compared.mapInArrow(_verify, "a binary, b binary")
+    tried = written(_pivot_pairs(entries), "candidates")
+    texts = _texts(tried.select(F.explode(F.array("a", "b")).alias("content")).distinct(), nodes, rows)
+    nodes = written(_with_component(nodes, _links(tried, texts)), "components")
+
+    placed = written(_open_entries(entries, nodes), "open-buckets")
+    texts = _texts(placed.select("content").distinct(), nodes, rows)
+    fine = texts.mapInArrow(_fine_signatures, "content binary, " + ", ".join(f"{m} long" for m in MARKS))
+    rest = written(_open_pairs(placed, written(fine.join(bands, "content"), "fine-signatures")).join(tried, ["a", "b"], "left_anti"),
+                   "candidates")
+    component = nodes.select("content", "component")
+    links = _links(rest, texts).join(component.toDF("a", "component_a"), "a").join(component.toDF("b", "component_b"), "b")
+    classes = _with_component(nodes, links.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
 
-    member = connected_components(links).withColumnRenamed("node", "content")
-    classes = nodes.select("content", "doc_id", "copies").join(member, "content", "left").withColumn(
-        "component", F.coalesce("component", "content"))
     key = F.struct(F.col("doc_id").isNull(), "doc_id", "content")
     smallest = classes.groupBy("component").agg(F.min(key).alias("first"))
     classes = classes.join(smallest, "component").select("content", F.struct("first.doc_id", "first.content").alias("first"), "copies")
@@ -167,11 +248,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     number of rows whose words are the same.
 
     Texts with the same words are one node from the start. Signatures band
-    the nodes into buckets. In a bucket each node is compared with the two
-    ends of a random order, which alternates between bands, and with the node
-    that shares buckets with the most others. This covers all pairs of a small
-    bucket and grows only with the number of nodes in a large one, where edits
-    stay connected through the text that they were made from.
+    the nodes into buckets. In a bucket each node is first compared with the
+    two ends of a random order, which alternates between bands, and with the
+    node that shares buckets with the most others; this joins most edits of a
+    text without comparing them with each other. Nodes of a bucket that are
+    still in different components are then compared with each other, so no
+    bucket leaves a link out.
 
     Every row returns once, repeated doc_ids included. Null and empty texts
     and texts without words are copies of each other; a null doc_id counts

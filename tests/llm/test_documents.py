@@ -258,3 +258,10 @@ def test_edits_are_linked_through_their_original(spark):
     rows = [(7000 - n, " ".join(words)) for n, words in enumerate(texts)]
     classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.class_id) for r in classes} == {(doc_id, 6700) for doc_id, _ in rows}
+
+
+def test_a_chain_of_edits_is_one_class(spark):
+    # Neighbours share at least 0.8 of their five-word runs, texts further apart do not.
+    chain = [" ".join(f"new{w}" if w < 4 * i else f"old{w}" for w in range(120)) for i in range(30)]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string"))
+    assert {r["class_id"] for r in classes.collect()} == {0}
