@@ -1,8 +1,14 @@
-"""Cross-entropy difference between a target and a background n-gram model."""
+"""Cross-entropy difference between a target and a background n-gram model.
 
-from __future__ import annotations
+The model has an entry for every distinct word, context and pair of the
+corpus, and no machine holds it whole. Texts are dealt into blocks and n-grams
+into buckets, both of bounded size and in numbers that grow with the corpus. A
+block sends each bucket its distinct n-grams once, with its own counts, and
+gets the corpus's counts back in the same order. A common n-gram therefore
+costs one entry a block, however many texts have it.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
@@ -13,65 +19,95 @@ from kestrel.llm.common import read_documents
 from kestrel.llm.words import Words, mix, text_chunks, words_of
 from kestrel.sources.tables import read_table
 
-WORD_BITS, PAIR_BITS = 17, 19
+BLOCK_BYTES = 4 << 20
 PAIR_WEIGHT, ADDED = 0.7, 0.5
+CONTEXT_SALT, ONE = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(1)
 
 
-def slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of each word, of the word before it (texts start with a mark) and of the pair."""
+def ngram_keys(words: Words) -> np.ndarray:
+    """Keys of each word, of the word before it (texts start with a mark) and of the pair; only words have odd keys."""
     before = np.zeros(len(words.hashes), np.uint64)
     before[1:] = words.hashes[:-1]
     before[words.bounds[:-1][words.counts > 0]] = 0
-    word = (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    context = (mix(before) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    pair = (mix(mix(before) + words.hashes) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-    return word, context, pair
-
+    return np.stack([words.hashes | ONE, mix(before ^ CONTEXT_SALT) & ~ONE, mix(mix(before) + words.hashes) & ~ONE])
 
-# One table of counts holds words, then contexts, then pairs.
-CONTEXTS, PAIRS = 1 << WORD_BITS, 2 << WORD_BITS
-TABLE_SIZE = PAIRS + (1 << PAIR_BITS)
 
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a partition's n-grams in target and background texts; only slots in use are sent on."""
-    counts = np.zeros((2, TABLE_SIZE), np.int64)
-    for batch in batches:
+def _block_ngrams(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of a block in order, the places of each word's three keys in them, each word's row, and words per row."""
+    keys, counts = [np.zeros((3, 0), np.uint64)], [np.zeros(0, np.int64)]
+    for batch in texts.select(["text"]).combine_chunks().to_batches():
         for part in text_chunks(batch):
             words = words_of(part["text"])
-            target = part["target"].to_numpy(zero_copy_only=False)[words.owners()]
-            word, context, pair = slots(words)
-            for side in (0, 1):
-                own = target == bool(side)
-                for at in (word[own], context[own] + CONTEXTS, pair[own] + PAIRS):
-                    counts[side] += np.bincount(at, minlength=TABLE_SIZE)
-    used = np.flatnonzero(counts.any(axis=0))
-    for at in range(0, len(used), 100_000):
-        some = used[at:at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[1, some]), pa.array(counts[0, some])],
-                                         ["slot", "target", "background"])
-
-
-def _losses(counts: np.ndarray, own: np.ndarray, word: np.ndarray, context: np.ndarray, pair: np.ndarray, scale: float) -> np.ndarray:
-    """Loss of each word, in nats; ``own`` words are part of the counts and scored without themselves."""
-    total = max((counts[:CONTEXTS].sum() - 1) * scale, 1.0)
-    alone = (np.maximum(counts[word] - own, 0) * scale + ADDED) / (total + ADDED * (1 << WORD_BITS))
-    seen = np.maximum(counts[context + CONTEXTS] - own, 0) * scale
-    paired = np.maximum(counts[pair + PAIRS] - own, 0) * scale
+            keys.append(ngram_keys(words))
+            counts.append(words.counts)
+    keys, counts = np.concatenate(keys, axis=1), np.concatenate(counts)
+    distinct, at = np.unique(keys.ravel(), return_inverse=True)
+    return distinct, at.reshape(keys.shape), np.repeat(np.arange(len(counts)), counts), counts
+
+
+def _flags(texts: pa.Table) -> np.ndarray:
+    return texts["target"].to_numpy().astype(bool)
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Equally long columns of whole numbers, compressed by byte position, as most high bytes are 0."""
+    values = np.stack([c.astype(np.uint64) for c in columns])
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, columns: int, n: int) -> np.ndarray:
+    raw = pa.decompress(data, decompressed_size=8 * columns * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(columns, n)
+
+
+def _count(asked: pa.Table) -> pa.Table:
+    """Corpus counts of a bucket's n-grams for each block that has them, and the bucket's share of the corpus totals."""
+    sizes = asked["n"].to_numpy()
+    parts = [unpack(data.as_py(), 3, n) for data, n in zip(asked["ngrams"], sizes)]
+    keys, at = np.unique(np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts]), return_inverse=True)
+    counts = np.stack([np.bincount(at, np.concatenate([p[side] for p in parts]), len(keys)) for side in (1, 2)])
+    is_word = keys & ONE == ONE
+    totals = [int(is_word.sum()), *(int(c[is_word].sum()) for c in counts)]
+    ends = np.cumsum(sizes)
+    replies = [pack(*counts[:, at[end - n:end]]) for end, n in zip(ends, sizes)]
+    return pa.table({"block": asked["block"], "bucket": asked["bucket"], "n": asked["n"], "counts": pa.array(replies, pa.binary()),
+                     **{name: pa.array([total] * len(sizes), pa.int64()) for name, total in zip(("vocabulary", "target_words", "background_words"), totals)}})
+
+
+def _losses(counts: np.ndarray, own: np.ndarray, n_words: float, vocabulary: int, scale: float) -> np.ndarray:
+    """Loss of each word, in nats, by the counts of it, its context and the pair; ``own`` words are part of them and scored without themselves."""
+    word, seen, paired = np.maximum(counts - own, 0) * scale
+    alone = (word + ADDED) / (max((n_words - 1) * scale, 1.0) + ADDED * max(vocabulary, 1))
     # A context seldom seen leaves more to the single word.
     trust = PAIR_WEIGHT * seen / (seen + 1)
     return -np.log(trust * np.minimum(paired / np.maximum(seen, 1e-9), 1) + (1 - trust) * alone)
 
 
-def cross_entropy_difference(docs: DataFrame) -> DataFrame:
+def _score(texts: pa.Table, told: pa.Table) -> pa.Table:
+    """Losses of a block's texts by the counts that all buckets sent back."""
+    told = told.sort_by("bucket")
+    counts = np.concatenate([unpack(data.as_py(), 2, n) for data, n in zip(told["counts"], told["n"].to_numpy())], axis=1).astype(np.float64)
+    vocabulary, *sizes = (int(told[name].to_numpy().sum()) for name in ("vocabulary", "target_words", "background_words"))
+    sizes = np.maximum(sizes, 1)
+    _, at, owner, n_words = _block_ngrams(texts)
+    target = _flags(texts)[owner]
+    target_loss, background_loss = (
+        np.bincount(owner, _losses(counts[side][at], own, sizes[side], vocabulary, sizes.min() / sizes[side]), len(n_words)) / np.maximum(n_words, 1)
+        for side, own in enumerate((target, ~target)))
+    return pa.table({"doc_id": texts["doc_id"], "n_words": n_words, "target_loss": target_loss, "background_loss": background_loss,
+                     "difference": background_loss - target_loss})
+
+
+def cross_entropy_difference(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every row of ``docs(doc_id, text, target)`` by how much likelier it is as target text.
 
     ``target`` marks the texts of the target domain; all others are the
     background. Both models are word bigrams mixed with unigrams over one
-    vocabulary, a fixed number of slots that words are hashed to. The counts
-    cover all texts, and the larger side's are scaled down to the smaller
-    side's size, so both smooth alike. Each word is scored without its own
-    occurrence in the counts.
+    vocabulary, all distinct words of the texts. The counts cover all texts,
+    and the larger side's are scaled down to the smaller side's size, so both
+    smooth alike. Each word is scored without its own occurrence in the
+    counts. ``block_bytes`` is the text that one step works on at a time; it
+    does not change results.
 
     Returns ``doc_id, n_words, target_loss, background_loss, difference``: mean
     losses per word, and background less target (positive: like the target).
@@ -79,30 +115,25 @@ def cross_entropy_difference(docs: DataFrame) -> DataFrame:
     ``target`` is background.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    sums = rows.mapInArrow(_count, "slot long, target long, background long").groupBy("slot").agg(
-        F.sum("background").cast("float"), F.sum("target").cast("float")).select(F.col("slot").cast("int"), "*").toArrow()
-    counts = np.zeros((2, TABLE_SIZE), np.float32)
-    for side in (0, 1):
-        counts[side, sums.column(0).to_numpy()] = sums.column(side + 2).to_numpy()
-    del sums
-    model = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.maximum(model.value[:, :CONTEXTS].sum(axis=1, dtype=np.float64), 1)
-        for batch in batches:
-            for part in text_chunks(batch):
-                words = words_of(part["text"])
-                owner, n = words.owners(), np.maximum(words.counts, 1)
-                target, places = part["target"].to_numpy(zero_copy_only=False)[owner], slots(words)
-                background_loss, target_loss = (
-                    np.bincount(owner, _losses(model.value[side], target == bool(side), *places, sizes.min() / sizes[side]), part.num_rows) / n
-                    for side in (0, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(words.counts), pa.array(target_loss), pa.array(background_loss), pa.array(background_loss - target_loss)],
-                    ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
-
+    blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        keys, at, owner, _ = _block_ngrams(texts)
+        target = _flags(texts)[owner]
+        counts = [np.bincount(at[:, own].ravel(), minlength=len(keys)) for own in (target, ~target)]
+        # Every bucket is asked, if only for its share of the totals.
+        cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1).astype(np.uint64))
+        ngrams = [pack(np.diff(keys[a:b], prepend=np.uint64(0)), *(c[a:b] for c in counts)) for a, b in zip(cuts, cuts[1:])]
+        return pa.table({"block": pa.array([texts["block"][0].as_py()] * blocks, pa.int64()), "bucket": np.arange(blocks),
+                         "n": np.diff(cuts), "ngrams": pa.array(ngrams, pa.binary())})
+
+    asked = dealt.groupBy("block").applyInArrow(ask, "block long, bucket long, n long, ngrams binary")
+    told = asked.groupBy("bucket").applyInArrow(
+        _count, "block long, bucket long, n long, counts binary, vocabulary long, target_words long, background_words long")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, difference double")
+    return dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        _score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, difference double")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -221,6 +223,36 @@ def test_target_texts_score_higher(spark):
     assert found[900]["difference"] > found[901]["difference"] and found[902]["difference"] == 0
 
 
+def test_losses_count_every_distinct_ngram(spark):
+    # Made-up words, more of them distinct than any small table has room for.
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"w{rng.randrange(400_000)}" if rng.random() < 0.5 else f"c{rng.randrange(50)}" for _ in range(2000)), i % 3 == 0) for i in range(200)]
+    counts, sizes = {True: Counter(), False: Counter()}, Counter()
+    for _, text, target in rows:
+        words = text.split()
+        sizes[target] += len(words)
+        for before, word in zip(["", *words], words):
+            counts[target].update([word, (before,), (before, word)])
+    vocabulary = len({k for c in counts.values() for k in c if isinstance(k, str)})
+
+    def loss(text, side, own):
+        scale, total, words = min(sizes.values()) / sizes[side], 0.0, text.split()
+        for before, word in zip(["", *words], words):
+            single, seen, paired = ((counts[side][k] - own) * scale if counts[side][k] else 0.0 for k in (word, (before,), (before, word)))
+            alone = (single + 0.5) / ((sizes[side] - 1) * scale + 0.5 * vocabulary)
+            trust = 0.7 * seen / (seen + 1)
+            total -= math.log(trust * (min(paired / seen, 1) if seen else 0) + (1 - trust) * alone)
+        return total / len(words)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
+    for block_bytes in (1 << 30, 300_000):
+        found = by_id(language_models.cross_entropy_difference(docs, block_bytes))
+        assert len(found) == len(rows)
+        for i, text, target in rows[:20]:
+            assert found[i]["target_loss"] == pytest.approx(loss(text, True, target), abs=1e-6)
+            assert found[i]["background_loss"] == pytest.approx(loss(text, False, not target), abs=1e-6)
+
+
 def test_odd_rows_and_empty_tables(spark, odd_rows):
     items = spark.createDataFrame([(1, "ba ki lo")], "item_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY)
