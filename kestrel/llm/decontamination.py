@@ -1,4 +1,9 @@
-"""Benchmark passages in documents, by edit distance through a CGK embedding."""
+"""Benchmark passages in documents, by edit distance.
+
+An item with room for k edits is cut into k + 1 runs of words. Edits touch at
+most k of them, so every leak holds one run as it is. Places of such runs are
+the candidates, and an exact edit distance decides.
+"""
 
 from __future__ import annotations
 
@@ -17,37 +22,12 @@ from kestrel.sources.tables import read_table
 
 MAX_EDIT_SHARE = 0.2
 ITEMS_PER_BLOCK = 20_000
-STARTS, REPEATS, SAMPLED = 5, 8, 3
-# Steps of a walk by item size: the largest that is at most half the item's words.
-WALKS = (1, 2, 4, 8)
 FILTER_BITS = 22
 
 
-def embed(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int, repeat: int) -> np.ndarray:
-    """CGK embedding of word windows: one row of ``steps`` words for each window.
-
-    A pointer walks over the window. At each step it reads a word and moves on
-    by a random bit that depends on the step and the word, so two walks that
-    an edit separates soon meet again, and edit distance becomes Hamming
-    distance. Behind the window's end the pointer reads 0.
-    """
-    at, rows = starts.copy(), np.zeros((len(starts), steps), np.uint64)
-    for step in range(steps):
-        inside = at < ends
-        rows[inside, step] = words[at[inside]]
-        salt = np.uint64((repeat * steps + step + 1) * 0xA0761D6478BD642F & (1 << 64) - 1)
-        at = at + (mix(rows[:, step] ^ salt) & np.uint64(1)).astype(np.int64)
-    return rows
-
-
-def bit_sample(rows: np.ndarray, repeat: int) -> np.ndarray:
-    """A key of the first and a few sampled coordinates of each embedding."""
-    steps = rows.shape[1]
-    more = np.random.default_rng(repeat).permutation(np.arange(1, steps))[:SAMPLED - 1]
-    key = np.full(len(rows), (repeat + 1) * 64 + steps, np.uint64)
-    for c in [0, *sorted(more)]:
-        key = mix(key * np.uint64(0x9FB21C651E98DF25) + rows[:, c])
-    return key
+def longer_runs(runs: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
+    """Keys of the runs of ``size`` words from each word on, by the keys of those one word shorter."""
+    return mix(runs[:max(len(words) - size + 1, 0)] * np.uint64(0x9FB21C651E98DF25) + words[size - 1:])
 
 
 def infix_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -76,51 +56,50 @@ class ItemIndex:
     ids: list[int]
     words: np.ndarray
     bounds: np.ndarray
-    walks: list[int]
-    first_words: np.ndarray
-    keys: np.ndarray
-    key_items: np.ndarray
-    key_offsets: np.ndarray
+    sizes: list[int]
+    known: np.ndarray
+    keys: list[np.ndarray]
+    key_items: list[np.ndarray]
+    key_offsets: list[np.ndarray]
 
     @classmethod
     def build(cls, ids: list[int], texts: list[str]) -> ItemIndex:
         parsed = words_of(pa.array(texts, pa.string()))
-        lengths = parsed.ends - parsed.starts
-        begin, item, walk = [], [], []
-        for i, (a, b) in enumerate(zip(parsed.bounds, parsed.bounds[1:])):
-            # Windows start at the item's longest words, which are the rarest, where the whole walk fits in.
-            steps = max(w for w in WALKS if w <= max(1, (b - a) // 2))
-            chosen = sorted(range(a, b - steps + 1), key=lambda w: (-lengths[w], w))[:STARTS]
-            begin, item, walk = begin + chosen, item + [i] * len(chosen), walk + [steps] * len(chosen)
-        begin, item, walk = (np.array(x, np.int64) for x in (begin, item, walk))
-        keys, entry = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for steps in np.unique(walk).tolist():
-            own = np.flatnonzero(walk == steps)
-            for r in range(REPEATS):
-                keys.append(bit_sample(embed(parsed.hashes, begin[own], parsed.bounds[1:][item[own]], steps, r), r))
-                entry.append(own)
-        keys, entry = np.concatenate(keys), np.concatenate(entry)
-        order = np.argsort(keys, kind="stable")
-        starts = np.zeros(1 << FILTER_BITS, bool)
-        starts[parsed.hashes[begin] >> np.uint64(64 - FILTER_BITS)] = True
-        entry = entry[order]
-        return cls(ids, parsed.hashes, parsed.bounds, np.unique(walk).tolist(), starts, keys[order], item[entry],
-                   (begin - parsed.bounds[:-1][item])[entry])
+        runs = [int(MAX_EDIT_SHARE * n) + 1 for n in parsed.counts]
+        item = np.repeat(np.arange(len(texts)), runs)
+        size = parsed.counts[item] // np.array(runs, np.int64)[item]
+        offset = (np.arange(len(item)) - np.repeat(np.cumsum(runs) - runs, runs)) * size
+        sizes = [k for k in np.unique(size).tolist() if k]
+        known, keys, items, offsets = np.zeros((len(sizes), 1 << FILTER_BITS), bool), [], [], []
+        at = parsed.hashes
+        for k in range(1, max(sizes, default=0) + 1):
+            at = longer_runs(at, parsed.hashes, k)
+            if k in sizes:
+                own = np.flatnonzero(size == k)
+                found = at[parsed.bounds[item[own]] + offset[own]]
+                order = np.argsort(found, kind="stable")
+                known[len(keys), found >> np.uint64(64 - FILTER_BITS)] = True
+                keys.append(found[order])
+                items.append(item[own[order]])
+                offsets.append(offset[own[order]])
+        return cls(ids, parsed.hashes, parsed.bounds, sizes, known, keys, items, offsets)
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int, int, int]]:
         """(text, item, edits, item words, first word, end word) of the best match of each text and item."""
         words = words_of(texts)
-        begin = np.flatnonzero(self.first_words[words.hashes >> np.uint64(64 - FILTER_BITS)])
-        owner = np.searchsorted(words.bounds, begin, "right") - 1
-        ends = words.bounds[1:][owner]
-        places = set()
-        for steps in self.walks:
-            for r in range(REPEATS):
-                keys = bit_sample(embed(words.hashes, begin, ends, steps, r), r)
-                low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-                for w in np.flatnonzero(high > low):
-                    for k in range(low[w], high[w]):
-                        places.add((int(owner[w]), int(self.key_items[k]), int(begin[w] - self.key_offsets[k])))
+        places, runs = set(), words.hashes
+        for k in range(1, max(self.sizes, default=0) + 1):
+            runs = longer_runs(runs, words.hashes, k)
+            if k not in self.sizes:
+                continue
+            n = self.sizes.index(k)
+            begin = np.flatnonzero(self.known[n][runs >> np.uint64(64 - FILTER_BITS)])
+            owner = np.searchsorted(words.bounds, begin, "right") - 1
+            low, high = (np.searchsorted(self.keys[n], runs[begin], side) for side in ("left", "right"))
+            # A run must not go on into the next text.
+            for w in np.flatnonzero((high > low) & (begin + k <= words.bounds[1:][owner])):
+                for i in range(low[w], high[w]):
+                    places.add((int(owner[w]), int(self.key_items[n][i]), int(begin[w] - self.key_offsets[n][i])))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         checked: dict[tuple[int, int], int] = {}
         for text, item, start in sorted(places):
@@ -156,9 +135,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, items_per_block: int = ITEMS_P
 
     An item leaks when a part of a text differs from it by at most a fifth of
     its words (inserted, dropped or replaced; case and punctuation don't
-    count). Windows as long as the items start at words that start a window of
-    an item. Repeated samples of their embeddings find candidates, which an
-    exact edit distance decides. Items are taken in blocks of about
+    count). Every such place is found. Items are taken in blocks of about
     ``items_per_block``, each of which is searched in all documents.
 
     Returns ``doc_id, item_id, edits, item_words, first_word, end_word``, the

@@ -130,6 +130,19 @@ def test_leaks_within_edit_distance(spark):
     assert clean == {r[0] for r in rows} - {p[0] for p in pairs}
 
 
+def test_leaks_with_their_longest_words_replaced(spark):
+    # Made-up passages; all allowed edits hit the longest words.
+    rng = random.Random(10)
+    items, rows = [(k, prose(rng, 5 + k)) for k in range(60)], []
+    for k, text in items:
+        words = text.split()
+        for at in sorted(range(len(words)), key=lambda w: -len(words[w]))[:len(words) // 5]:
+            words[at] = f"name{at}"
+        rows.append((k, f"{prose(rng, 30)} {' '.join(words)} {prose(rng, 30)}", "en", "a"))
+    found = decontamination.find_leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {k for k, _ in items} <= {r["doc_id"] for r in found if r["doc_id"] == r["item_id"]}
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(5)
     rows = [(i, prose(rng, 20), rng.choice(["en", "de"]), "big" if i % 4 else "small") for i in range(2000)]
