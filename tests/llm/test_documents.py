@@ -157,6 +157,14 @@ def test_mixture_meets_targets(spark):
     assert sampled == set(found[found["sampled"]]["doc_id"])
 
 
+def test_a_tiny_cell_leaves_the_sample_its_size(spark):
+    rng = random.Random(11)
+    rows = [(i, prose(rng, 20), rng.choice(["en", "de"]), "big" if i % 4 else "small") for i in range(2000)]
+    found = mixing.calibrate_mixture(table(spark, rows + [(9000, prose(rng, 5), "is", "new")])).toPandas().set_index("doc_id")
+    assert found["probability"][9000] == 1
+    assert (found["tokens"] * found["probability"]).sum() / found["tokens"].sum() == pytest.approx(mixing.SAMPLE_SHARE, abs=0.002)
+
+
 def test_tokens_add_up_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY)
     with open(path, "rb") as file:
