@@ -53,11 +53,11 @@ def prob_min_hash(elements: np.ndarray, owners: np.ndarray, weights: np.ndarray,
     return signature.reshape(n_sets, size)
 
 
-def _weighted_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingles, their texts and weights (1 + ln of the occurrences)."""
+def _distinct_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, their texts and equal weights, as links don't count repeats either."""
     found, owner = shingles(words, SHINGLE_WORDS)
-    _, first, times = np.unique(mix(found + owner.astype(np.uint64)), return_index=True, return_counts=True)
-    return found[first], owner[first], 1 + np.log(times)
+    _, first = np.unique(mix(found + owner.astype(np.uint64)), return_index=True)
+    return found[first], owner[first], np.ones(len(first))
 
 
 def _content_keys(words: Words) -> list[bytes]:
@@ -75,7 +75,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_chunks(batch):
             words = words_of(part["text"])
-            rows = prob_min_hash(*_weighted_shingles(words), part.num_rows, BANDS * BAND_ROWS)
+            rows = prob_min_hash(*_distinct_shingles(words), part.num_rows, BANDS * BAND_ROWS)
             bands = np.zeros((part.num_rows, BANDS), np.uint64)
             for k in range(BAND_ROWS):
                 bands = mix(bands * np.uint64(31) + rows[:, k::BAND_ROWS])
@@ -86,11 +86,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two bits of each register of signatures in which every distinct shingle weighs the same."""
+    """Two bits of each register of longer signatures."""
     for batch in batches:
         for part in text_chunks(batch):
-            found, owner, weights = _weighted_shingles(words_of(part["text"]))
-            rows = mix(prob_min_hash(found, owner, np.ones_like(weights), part.num_rows, REGISTERS))
+            rows = mix(prob_min_hash(*_distinct_shingles(words_of(part["text"])), part.num_rows, REGISTERS))
             bits = np.concatenate([rows & np.uint64(1), rows >> np.uint64(1) & np.uint64(1)], axis=1).astype(np.uint8)
             marks = np.packbits(bits, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([part["content"], *(pa.array(m) for m in marks.T)], ["content", *MARKS])

@@ -318,3 +318,14 @@ def test_a_chain_of_edits_is_one_class(spark):
     chain = [" ".join(f"new{w}" if w < 4 * i else f"old{w}" for w in range(120)) for i in range(30)]
     classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string"))
     assert {r["class_id"] for r in classes.collect()} == {0}
+
+
+def test_repeated_lines_do_not_hide_near_duplicates(spark):
+    # Invented words. Each pair shares 0.82 of its distinct five-word runs; one text repeats a tenth of them 100 times.
+    rows = []
+    for n in range(100):
+        words = [f"p{n}w{i}" for i in range(400)]
+        edited = [f"e{w}" if i % 50 == 10 and i < 350 else w for i, w in enumerate(words)]
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(edited + edited[360:] * 100))]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id) for r in classes} == {(i, i // 2 * 2) for i, _ in rows}
