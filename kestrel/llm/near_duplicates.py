@@ -89,7 +89,9 @@ def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Two bits of each register of longer signatures."""
     for batch in batches:
         for part in text_chunks(batch):
-            rows = mix(prob_min_hash(*_distinct_shingles(words_of(part["text"])), part.num_rows, REGISTERS))
+            rows = prob_min_hash(*_distinct_shingles(words_of(part["text"])), part.num_rows, REGISTERS)
+            # Short texts have one shingle in many registers; its bits must differ between them.
+            rows = mix(rows ^ mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)))
             bits = np.concatenate([rows & np.uint64(1), rows >> np.uint64(1) & np.uint64(1)], axis=1).astype(np.uint8)
             marks = np.packbits(bits, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([part["content"], *(pa.array(m) for m in marks.T)], ["content", *MARKS])

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -329,3 +330,14 @@ def test_repeated_lines_do_not_hide_near_duplicates(spark):
         rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(edited + edited[360:] * 100))]
     classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.class_id) for r in classes} == {(i, i // 2 * 2) for i, _ in rows}
+
+
+def test_fine_signatures_of_short_texts_are_alike():
+    # Invented words; each pair shares four of five runs.
+    texts = [" ".join(f"p{n}w{i}" for i in range(size)) for n in range(1000) for size in (8, 9)]
+    batch = pa.RecordBatch.from_pydict({"content": [t.encode() for t in texts], "text": texts})
+    marks = np.concatenate([np.stack([b[m].to_numpy() for m in near_duplicates.MARKS], axis=1) for b in near_duplicates._fine_signatures(iter([batch]))])
+    differs = (marks[::2] ^ marks[1::2]).view(np.uint64)
+    half = differs.shape[1] // 2
+    differing = np.bitwise_count(differs[:, :half] | differs[:, half:]).sum(axis=1)
+    assert (differing <= near_duplicates.REGISTERS - near_duplicates.ALIKE_REGISTERS).mean() > 0.99
