@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Replays are stored a few rows after their original; an hour of ingestion
-# time covers them with room to spare while keeping state bounded. The clock is
-# the micro-batch's own, so a request is never too late, however old it is.
-REPLAY_WINDOW = "1 hour"
-INGESTED = "ingested_at"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool = True,
@@ -27,6 +27,32 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/epoch={epoch_id}")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started here keep their state in RocksDB, which large state and state of several columns need."""
+    usual = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, usual)
+
+
+def start_revised(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Write a stream whose later rows replace earlier ones of the same key; ``read_latest`` reads the result."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: write_epoch(batch, path, epoch))
+    with state_on_disk(rows.sparkSession):
+        return with_trigger(writer.option("checkpointLocation", checkpoint), available_now, processing_time).start()
+
+
+def read_latest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The row of each key that the latest micro-batch wrote."""
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c != "epoch"]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*columns), "epoch").alias("latest")).select("latest.*")
+
+
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination(timeout_seconds)
