@@ -8,7 +8,8 @@ request, the latest counts.
 
 Requests of one product are dealt over ``parts`` keys, so that a product with
 a large share of all requests does not meet in one task; its price changes,
-which are few, go to all of them.
+which are few, go to all of them. Each key costs some milliseconds in every
+micro-batch that touches it, so take more parts only where one product needs them.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from kestrel.operators import pricing as P
 from kestrel.sources.tables import stream_table
 from kestrel.streaming.common import read_latest, start_revised
 
-PARTS = 8
-DAY = 86_400_000_000
+PARTS = 2
+# Requests are stored in blocks of at least so many, in order of arrival.
+BLOCK_ROWS = 4096
 REQUEST = np.dtype([("at", "i8"), ("id", "i8"), ("quantity", "i8")])
 CHANGE = np.dtype([("at", "i8"), ("id", "i8"), ("price", "f8")])
+BLOCK = np.dtype([("first", "i8"), ("last", "i8"), ("rows", "i8")])
 QUOTE = "request_id bigint, at bigint, product_id bigint, quantity bigint, status string, valid_at bigint, list_price double"
 COLUMNS = ["request_id", "received_at", "product_id", "quantity", "status", "valid_from", "list_price", "total_price"]
 
@@ -48,11 +51,14 @@ def _unseen(rows: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 class QuoteProcessor(StatefulProcessor):
-    """State of one product: its price changes in order of time, and its requests by day."""
+    """State of one product: its price changes in order of time, and its requests in blocks with a list of their times.
+
+    Of the blocks, only those are read that a new row may concern.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.changes = handle.getValueState("changes", "rows binary")
-        self.requests = handle.getMapState("requests", "day bigint", "rows binary")
+        self.product = handle.getValueState("product", "changes binary, blocks binary")
+        self.requests = handle.getMapState("requests", "block bigint", "rows binary")
 
     def _quotes(self, product: int, requests: np.ndarray, changes: np.ndarray) -> pd.DataFrame:
         place = np.searchsorted(changes["at"], requests["at"], "right") - 1
@@ -64,31 +70,35 @@ class QuoteProcessor(StatefulProcessor):
                              "status": P.OK, "valid_at": since, "list_price": price})
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        product = key[0]
         frame = pd.concat(list(rows), ignore_index=True)
-        changes = np.frombuffer(self.changes.get()[0], CHANGE) if self.changes.exists() else np.empty(0, CHANGE)
+        stored = self.product.get() or (b"", b"")
+        changes, blocks = np.frombuffer(stored[0], CHANGE), np.frombuffer(stored[1], BLOCK)
         fresh = _unseen(_records(frame[frame["is_change"]], CHANGE), changes)
-        if len(fresh):
-            # The largest id of equal times stands last, where the search for the price in force ends.
-            changes = np.sort(np.concatenate([changes, fresh]), order=["at", "id"])
-            self.changes.update((changes.tobytes(),))
-        arrived = _records(frame[~frame["is_change"]], REQUEST)
-        days = {int(d) for d in np.unique(arrived["at"] // DAY)}
+        # The largest id of equal times stands last, where the search for the price in force ends.
+        changes = np.sort(np.concatenate([changes, fresh]), order=["at", "id"])
         # A change matters from its time to the next one's.
         following = np.append(changes["at"], np.iinfo(np.int64).max)[np.searchsorted(changes["at"], fresh["at"], "right")]
-        if len(fresh):
-            stored = np.array([k[0] for k in self.requests.keys()], np.int64)
-            touched = ((stored[:, None] + 1) * DAY > fresh["at"]) & (stored[:, None] * DAY < following)
-            days |= {int(d) for d in stored[touched.any(axis=1)]}
-        for day in sorted(days):
-            known = np.frombuffer(self.requests.getValue((day,))[0], REQUEST) if self.requests.containsKey((day,)) else np.empty(0, REQUEST)
-            new = _unseen(arrived[arrived["at"] // DAY == day], known)
-            if len(new):
-                self.requests.updateValue((day,), (np.concatenate([known, new]).tobytes(),))
-            again = ((known["at"][:, None] >= fresh["at"]) & (known["at"][:, None] < following)).any(axis=1)
-            quoted = np.concatenate([new, known[again]])
-            if len(quoted):
-                yield self._quotes(product, quoted, changes)
+        new = _records(frame[~frame["is_change"]], REQUEST)
+
+        concerned = ((blocks["last"][:, None] >= fresh["at"]) & (blocks["first"][:, None] < following)).any(axis=1)
+        if len(new):
+            # A replay has the time of its original. The last block may have room.
+            concerned |= (blocks["last"] >= new["at"].min()) & (blocks["first"] <= new["at"].max())
+            concerned[-1:] |= blocks["rows"][-1:] < BLOCK_ROWS
+        read = {int(n): np.frombuffer(self.requests.getValue((int(n),))[0], REQUEST) for n in np.flatnonzero(concerned)}
+        known = np.concatenate([np.empty(0, REQUEST), *read.values()])
+        new = _unseen(new, known)
+        if len(new):
+            n = len(blocks) - 1 if len(blocks) and blocks["rows"][-1] < BLOCK_ROWS else len(blocks)
+            block = np.concatenate([read.get(n, np.empty(0, REQUEST)), new])
+            self.requests.updateValue((n,), (block.tobytes(),))
+            blocks = np.append(blocks[:n], np.array([(block["at"].min(), block["at"].max(), len(block))], BLOCK))
+        if len(new) or len(fresh):
+            self.product.update((changes.tobytes(), blocks.tobytes()))
+        again = np.zeros(len(known), bool)
+        for begin, end in zip(fresh["at"], following):
+            again |= (known["at"] >= begin) & (known["at"] < end)
+        yield self._quotes(key[0], np.concatenate([new, known[again]]), changes)
 
     def close(self) -> None:
         pass
@@ -110,7 +120,9 @@ def quoted_stream(requests: DataFrame, changes: DataFrame, parts: int = PARTS) -
 def start_quotes(spark: SparkSession, requests: str, changes: str, out_path: str, checkpoint: str, parts: int = PARTS,
                  max_files_per_trigger: int | None = None, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Follow two folders, of requests and of price changes, and keep the quotes in ``out_path``."""
-    parsed = P.check_quantity(P.parse_requests(stream_table(spark, requests, max_files_per_trigger).select("request_id", "received_at", "body"))).drop("body")
+    parsed = P.check_quantity(P.parse_requests(stream_table(spark, requests, max_files_per_trigger).select("request_id", "received_at", "body")))
+    # A generator keeps the filters by status above the parser, which they would otherwise repeat.
+    parsed = parsed.select("request_id", "received_at", F.inline(F.array(F.struct("product_id", "quantity", "status"))))
     quotes = quoted_stream(parsed.where(F.col("status") == P.OK), stream_table(spark, changes, max_files_per_trigger), parts)
     rejected = parsed.where(F.col("status") != P.OK).select(
         "request_id", F.unix_micros("received_at").alias("at"), "product_id", "quantity", "status",
