@@ -14,11 +14,15 @@ narrowest of bigint, double, boolean or string that holds all its values
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.sources.records import csv_records, first_record
+
 # Text a dataframe loader reads as missing by default.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -57,9 +61,12 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BOOLEAN_TEXT = ("True", "False", "TRUE", "FALSE", "true", "false")
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write headered CSV without an index column, overwriting by default."""
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, one_file: bool = False) -> None:
+    """Write headered CSV without an index column, overwriting by default.
+
+    ``one_file`` puts all rows in a single file, which a single task then writes.
+    """
+    writer = (df.coalesce(1) if one_file else df).write.mode(mode).options(**WRITE_OPTIONS).option("quoteAll", one_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -94,36 +101,57 @@ def _restore(f: T.StructField):
     return col
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = False,
-             missing_tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
-    """Read headered CSV, nulling missing tokens and inferring bigint, double, boolean or string."""
-    raw = _load(spark, path, None, multi_line)
-    raw = raw.select(*[_restore(f).alias(f.name) for f in raw.schema.fields])
-    tokens = [t for t in missing_tokens if t != ""]
-    cleaned = raw.select(*[
-        F.when(F.col(f"`{c}`").isin(*tokens), None).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns
-    ])
+def header_names(record: str) -> list[str]:
+    """Column names of a header; repeated and blank ones raise ``ValueError``."""
+    names = next(csv.reader([record]))
+    if len(set(names)) < len(names) or "" in names:
+        raise ValueError(f"repeated or blank column name in header: {record[:200]}")
+    return names
+
+
+def inferred_types(cleaned: DataFrame) -> T.StructType:
+    """The narrowest of bigint, double, boolean and string that holds all values of each text column; double without values."""
     checks = []
-    for c in cleaned.columns:
-        v = F.col(f"`{c}`")
+    for i, c in enumerate(cleaned.columns):
+        v = F.col(quoted_name(c))
         checks += [
-            F.bool_and(v.isNull() | (v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull())).alias(f"{c}__int"),
-            F.bool_and(v.isNull() | v.rlike(DECIMAL_TEXT)).alias(f"{c}__dec"),
-            F.bool_and(v.isNull() | v.isin(*BOOLEAN_TEXT)).alias(f"{c}__bool"),
-            F.count(v).alias(f"{c}__n"),
+            F.bool_and(v.isNull() | (v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull())).alias(f"int{i}"),
+            F.bool_and(v.isNull() | v.rlike(DECIMAL_TEXT)).alias(f"dec{i}"),
+            F.bool_and(v.isNull() | v.isin(*BOOLEAN_TEXT)).alias(f"bool{i}"),
+            F.count(v).alias(f"n{i}"),
         ]
-    row = cleaned.agg(*checks).collect()[0]
-    cols = []
-    for c in cleaned.columns:
-        v = F.col(f"`{c}`")
-        if row[f"{c}__n"] == 0:
-            cols.append(v.cast("double").alias(c))
-        elif row[f"{c}__int"]:
-            cols.append(v.cast("bigint").alias(c))
-        elif row[f"{c}__dec"]:
-            cols.append(v.cast("double").alias(c))
-        elif row[f"{c}__bool"]:
-            cols.append(F.lower(v).cast("boolean").alias(c))
-        else:
-            cols.append(v.alias(c))
-    return cleaned.select(*cols)
+    row = cleaned.agg(*checks).first()
+    kinds = [T.DoubleType() if not row[f"n{i}"] else T.LongType() if row[f"int{i}"] else T.DoubleType() if row[f"dec{i}"]
+             else T.BooleanType() if row[f"bool{i}"] else T.StringType() for i in range(len(cleaned.columns))]
+    return T.StructType([T.StructField(c, k) for c, k in zip(cleaned.columns, kinds)])
+
+
+def quoted_name(name: str) -> str:
+    """A column name as an expression, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             missing_tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
+    """Read headered CSV as a dataframe library does, in parallel even where quoted texts hold line breaks.
+
+    Cells that equal a missing token, quoted or not, are NULL, as are the last
+    cells of a short row. Without a ``schema``, types are inferred from all
+    values. Repeated and blank column names raise ``ValueError``, a missing
+    path ``FileNotFoundError``; a row with more cells than the header fails
+    the job that reads it.
+    """
+    names = header_names(first_record(spark, path))
+    # Positions stand for names until the end, since names may differ in case only.
+    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names) + 1)])
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = csv_records(spark, path).select(F.from_csv("record", cells.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "), options).alias("row"))
+    known = lambda c: F.when(~F.col(f"row.{c}").isin(*missing_tokens), F.col(f"row.{c}"))
+    too_long = F.col(f"row.c{len(names)}").isNotNull()
+    first = F.when(too_long, F.raise_error(F.lit(f"a row has more than the {len(names)} cells of its header"))).otherwise(known("c0"))
+    cleaned = parsed.select(first.alias("c0"), *[known(f"c{i}").alias(f"c{i}") for i in range(1, len(names))])
+    kinds = [f.dataType for f in (schema or inferred_types(cleaned)).fields]
+    if schema is not None and schema.fieldNames() != names:
+        raise ValueError(f"the header {names} is not that of the schema {schema.fieldNames()}")
+    typed = [(F.lower(f"c{i}") if isinstance(k, T.BooleanType) else F.col(f"c{i}")).cast(k).alias(n) for i, (n, k) in enumerate(zip(names, kinds))]
+    return cleaned.select(*typed)
