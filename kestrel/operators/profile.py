@@ -373,12 +373,12 @@ def correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     out = []
     for i, (a, b) in enumerate(pairs):
         n, sxx, syy, sxy = row[f"n{i}"], row[f"sxx{i}"], row[f"syy{i}"], row[f"sxy{i}"]
-        if n is None or n < 2 or not sxx or not syy or math.isnan(sxx * syy * sxy) or math.isinf(sxx * syy):
+        if n is None or n < 2 or not sxx or not syy or not all(map(math.isfinite, (sxx, syy, sxy))):
             r = None
         elif a == b:
             r = 1.0
         else:
-            r = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
+            r = max(-1.0, min(1.0, sxy / math.sqrt(sxx) / math.sqrt(syy)))
         out.append((a, b, r))
         if a != b:
             out.append((b, a, r))

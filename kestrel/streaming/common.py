@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+NEVER_LATE = "2200-01-01 00:00:00"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -27,6 +28,16 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/epoch={epoch_id}")
 
 
+def on_log_time(rows: DataFrame, time: str, disorder: str) -> DataFrame:
+    """Let timers follow the newest ``time`` of a log, less ``disorder``, without dropping older rows.
+
+    The watermark comes from a branch that lets no row through; the rows
+    themselves get a ``clock`` that is never late.
+    """
+    clock = rows.withColumn("clock", F.col(time)).withWatermark("clock", disorder).where("clock is null")
+    return clock.unionByName(rows.withColumn("clock", F.lit(NEVER_LATE).cast("timestamp")))
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession):
     """Streams started here keep their state in RocksDB, which large state and state of several columns need."""

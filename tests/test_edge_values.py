@@ -56,6 +56,13 @@ def test_statistics_with_infinities(spark):
     assert {r["corr"] for r in profile.correlation(df, ["x", "y"]).where("column_a != column_b").collect()} == {None}
 
 
+@pytest.mark.parametrize("size", [1e-90, 1.0, 1e90])
+def test_correlation_of_tiny_and_huge_values(spark, size):
+    df = spark.createDataFrame([(x * size, y * size) for x, y in [(1.0, 2.0), (2.0, 1.0), (3.0, 5.0)]], "x double, y double")
+    found = {(r["column_a"], r["column_b"]): r["corr"] for r in profile.correlation(df, ["x", "y"]).collect()}
+    assert found["x", "y"] == pytest.approx(0.7205766921228921) and found["y", "y"] == 1
+
+
 def test_errors_count_infinities(spark):
     df = spark.createDataFrame([(1.0, INF), (1.0, 2.0), (NAN, 1.0), (None, 1.0)], "actual double, prediction double")
     row = metrics.squared_error(df, "actual", "prediction").first()
