@@ -15,9 +15,10 @@ from kestrel.llm.common import read_documents, written
 from kestrel.sources.tables import read_table
 
 BUCKETS = 10_000
+TRUSTED_SAMPLE = 200_000
 KEEP_TRUSTED = 0.995
 WINDOW_WORDS, MIN_WORDS, MAX_REPEATED_PERCENT = 8, 20, 30
-BLANKS, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 SCORE_STEPS = 10_000
 
 
@@ -26,10 +27,6 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
-def _length_without(text: Column, characters: str) -> Column:
-    return F.length(F.translate(text, characters, ""))
-
-
 def _repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -53,30 +50,33 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered[0]).otherwise(0)
 
 
+def _with_later(hashes: Column, distance: int) -> Column:
+    """A hash of each item and the one ``distance`` places after it."""
+    pairs = F.slice(hashes, 1, F.greatest(F.size(hashes) - distance, F.lit(0)))
+    return F.transform(pairs, lambda h, i: F.xxhash64(h, F.get(hashes, i + distance)))
+
+
 def _hashed(docs: DataFrame, *kept: str) -> DataFrame:
-    """``text`` without nulls, its words and their hashes, beside the kept columns."""
+    """``text`` without nulls, its words and the hashes of words and pairs of words, beside the kept columns."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = docs.select(*kept, text.alias("text")).withColumn("words", words_of(F.col("text")))
-    return words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-
-
-def _grams(hashes: Column, buckets: int) -> Column:
-    """The bucket of each word, and of each word with the one after it."""
-    after = lambda i: F.get(hashes, i + 1)
-    pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.pmod(F.xxhash64(h, after(i)), F.lit(buckets)))
-    return F.concat(F.transform(hashes, lambda h: F.pmod(h, F.lit(buckets))), pairs)
+    return words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("pairs", _with_later(F.col("hashes"), 1))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, sample: int = TRUSTED_SAMPLE) -> list[float]:
     """Logarithm of each bucket's share of trusted text over its share of all text, both smoothed by one.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents. The counts cover
-    every document; only the ``buckets`` totals reach the driver.
+    ``trusted`` holds the ``doc_id`` of trusted documents, of which about
+    ``sample`` are read, chosen by a hash; so few ids fit on every executor,
+    and no text is moved to its label. The other counts cover every document.
+    Only the ``buckets`` ratios reach the driver.
     """
-    good = trusted.select(F.col("doc_id").alias("good_id")).distinct()
-    marked = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good_id"), "left")
-    grams = _hashed(marked, "good_id").select("good_id", F.explode(_grams(F.col("hashes"), buckets)).alias("bucket"))
-    counted = grams.groupBy("bucket").agg(F.count("good_id").alias("good"), F.count(F.lit(1)).alias("n"))
+    good = trusted.select(F.col("doc_id").alias("good_id")).where("good_id is not null").distinct()
+    share = min(1.0, sample / max(good.count(), 1))
+    good = good.where(F.pmod(F.xxhash64("good_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+    marked = docs.select("doc_id", "text").join(F.broadcast(good), F.col("doc_id") == F.col("good_id"), "left")
+    grams = _hashed(marked, "good_id").select("good_id", F.explode(F.concat("hashes", "pairs")).alias("gram"))
+    counted = grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(F.count("good_id").alias("good"), F.count(F.lit(1)).alias("n"))
     every = docs.sparkSession.range(buckets).join(counted, F.col("id") == F.col("bucket"), "left")
     good, n = F.coalesce("good", F.lit(0)) + 1, F.coalesce("n", F.lit(0)) + 1
     whole = Window.partitionBy()
@@ -92,17 +92,15 @@ def describe_quality(docs: DataFrame, ratios: list[float]) -> DataFrame:
     fails the fixed rules and has the score 0.
     """
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    hashed = _hashed(docs, "doc_id")
-    hashes, text = F.col("hashes"), F.col("text")
-    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0)))
-    hashed = hashed.withColumn("windows", F.transform(starts, lambda h, i: F.xxhash64(F.slice(hashes, i + 1, WINDOW_WORDS))))
-    total = F.aggregate(_grams(hashes, len(ratios)), F.lit(0.0), lambda a, g: a + F.get(table, g.cast("int")))
+    # Pairs of pairs of pairs are windows of eight words.
+    hashed = _hashed(docs, "doc_id").withColumn("fours", _with_later(F.col("pairs"), 2)).withColumn("windows", _with_later(F.col("fours"), 4))
+    total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(table, F.pmod(g, F.lit(len(ratios))).cast("int")))
     counted = hashed.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
-        _length_without(text, BLANKS).cast("long").alias("word_chars"),
-        (F.length(text) - _length_without(text, SYMBOLS)).cast("long").alias("n_symbols"),
-        _repeated_lines(text).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"), total.alias("total"))
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        _repeated_lines(F.col("text")).cast("long").alias("n_dup_lines"),
+        _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"), (total("hashes") + total("pairs")).alias("total"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn(
         "score", F.col("total") / F.greatest(2 * F.col("n_words") - 1, F.lit(1))).drop("total")
