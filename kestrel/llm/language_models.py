@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,14 @@ def _flags(texts: pa.Table) -> np.ndarray:
     return texts["target"].to_numpy().astype(bool)
 
 
+def _marked(rows: pa.Table) -> pa.Table:
+    """The texts of a block, marked as target if a row without a text names their ``doc_id``."""
+    named = rows.filter(rows["named"])["doc_id"]
+    texts = rows.filter(pc.invert(rows["named"]))
+    target = pc.or_(texts["target"], pc.is_in(texts["doc_id"], named.combine_chunks().drop_null()))
+    return texts.set_column(texts.schema.get_field_index("target"), "target", target)
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Equally long columns of whole numbers, compressed by byte position, as most high bytes are 0."""
     values = np.stack([c.astype(np.uint64) for c in columns])
@@ -85,7 +94,7 @@ def _losses(counts: np.ndarray, own: np.ndarray, n_words: float, vocabulary: int
 
 def _score(texts: pa.Table, told: pa.Table) -> pa.Table:
     """Losses of a block's texts by the counts that all buckets sent back."""
-    told = told.sort_by("bucket")
+    texts, told = _marked(texts), told.sort_by("bucket")
     counts = np.concatenate([unpack(data.as_py(), 2, n) for data, n in zip(told["counts"], told["n"].to_numpy())], axis=1).astype(np.float64)
     vocabulary, *sizes = (int(told[name].to_numpy().sum()) for name in ("vocabulary", "target_words", "background_words"))
     sizes = np.maximum(sizes, 1)
@@ -98,7 +107,7 @@ def _score(texts: pa.Table, told: pa.Table) -> pa.Table:
                      "difference": background_loss - target_loss})
 
 
-def cross_entropy_difference(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, block_bytes: int = BLOCK_BYTES, targets: DataFrame | None = None) -> DataFrame:
     """Score every row of ``docs(doc_id, text, target)`` by how much likelier it is as target text.
 
     ``target`` marks the texts of the target domain; all others are the
@@ -112,20 +121,26 @@ def cross_entropy_difference(docs: DataFrame, block_bytes: int = BLOCK_BYTES) ->
     Returns ``doc_id, n_words, target_loss, background_loss, difference``: mean
     losses per word, and background less target (positive: like the target).
     A text without words has the losses and the difference 0. A null
-    ``target`` is background.
+    ``target`` is background. Texts whose ids are in ``targets(doc_id)`` are
+    of the target domain too; the ids go to the blocks of their texts, which
+    saves a join that would move every text once more.
     """
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"), F.lit(False).alias("named"))
     blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    if targets is not None:
+        rows = rows.unionByName(targets.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("target"), F.lit(True).alias("named")))
+    # Equal ids meet in one block; texts without an id are spread.
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(blocks)))
 
-    def ask(texts: pa.Table) -> pa.Table:
+    def ask(rows: pa.Table) -> pa.Table:
+        texts = _marked(rows)
         keys, at, owner, _ = _block_ngrams(texts)
         target = _flags(texts)[owner]
         counts = [np.bincount(at[:, own].ravel(), minlength=len(keys)) for own in (target, ~target)]
         # Every bucket is asked, if only for its share of the totals.
         cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1).astype(np.uint64))
         ngrams = [pack(np.diff(keys[a:b], prepend=np.uint64(0)), *(c[a:b] for c in counts)) for a, b in zip(cuts, cuts[1:])]
-        return pa.table({"block": pa.array([texts["block"][0].as_py()] * blocks, pa.int64()), "bucket": np.arange(blocks),
+        return pa.table({"block": pa.array([rows["block"][0].as_py()] * blocks, pa.int64()), "bucket": np.arange(blocks),
                          "n": np.diff(cuts), "ngrams": pa.array(ngrams, pa.binary())})
 
     asked = dealt.groupBy("block").applyInArrow(ask, "block long, bucket long, n long, ngrams binary")
@@ -138,7 +153,6 @@ def cross_entropy_difference(docs: DataFrame, block_bytes: int = BLOCK_BYTES) ->
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document is like those labelled as of good quality."""
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    docs = read_documents(spark, data_dir, "doc_id", "text")
-    marked = docs.join(good, F.col("doc_id") == F.col("good_id"), "left").withColumn("target", F.col("good_id").isNotNull())
-    return cross_entropy_difference(marked.select("doc_id", "text", "target"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    docs = read_documents(spark, data_dir, "doc_id", "text").withColumn("target", F.lit(False))
+    return cross_entropy_difference(docs, targets=good)

@@ -245,6 +245,17 @@ def test_target_texts_score_higher(spark):
     assert found[900]["difference"] > found[901]["difference"] and found[902]["difference"] == 0
 
 
+def test_targets_may_be_named_by_id(spark):
+    # Made-up texts; ids repeat, are null, or name no text.
+    rng = random.Random(12)
+    rows = [(i // 2 if i % 9 else None, prose(rng, 30), i % 4 < 2 and i % 9 > 0) for i in range(120)]
+    marked = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
+    named = spark.createDataFrame([(i,) for i in {r[0] for r in rows if r[2]}] + [(None,), (500,)], "doc_id long")
+    losses = lambda found: sorted((r["doc_id"] or -1, round(r["target_loss"], 9), round(r["background_loss"], 9)) for r in found.collect())
+    by_id = language_models.cross_entropy_difference(marked.withColumn("target", F.lit(None).cast("boolean")), 2000, named)
+    assert losses(by_id) == losses(language_models.cross_entropy_difference(marked, 2000))
+
+
 def test_losses_count_every_distinct_ngram(spark):
     # Made-up words, more of them distinct than any small table has room for.
     rng = random.Random(9)
