@@ -156,3 +156,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     docs = read_documents(spark, data_dir, "doc_id", "text").withColumn("target", F.lit(False))
     return cross_entropy_difference(docs, targets=good)
+
+
+def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of low-quality documents of each source, and how unlike good text its documents are on average (lower is better)."""
+    labels = read_table(spark, data_dir, "labels").where("quality is not null").select(F.col("doc_id").alias("labelled_id"), "quality")
+    scores = quality_scores(spark, data_dir).where("n_words > 0").select(F.col("doc_id").alias("scored_id"), "difference")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    joined = docs.join(labels, F.expr("doc_id = labelled_id"), "left").join(scores, F.expr("doc_id = scored_id"), "left")
+    return joined.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_documents"), F.count("quality").alias("n_labelled"),
+        F.avg((F.col("quality") == 0).cast("double")).alias("low_quality_share"), F.avg(-F.col("difference")).alias("mean_difference"))

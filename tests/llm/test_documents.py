@@ -352,3 +352,14 @@ def test_fine_signatures_of_short_texts_are_alike():
     half = differs.shape[1] // 2
     differing = np.bitwise_count(differs[:, :half] | differs[:, half:]).sum(axis=1)
     assert (differing <= near_duplicates.REGISTERS - near_duplicates.ALIKE_REGISTERS).mean() > 0.99
+
+
+def test_sources_of_poor_text_score_worse(spark, tmp_path):
+    # Made-up sources: one of plain and one of garbled text, partly labelled.
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 60) if i % 2 else " ".join(f"q{w}" for w in prose(rng, 60).split()), "plain" if i % 2 else None) for i in range(200)]
+    spark.createDataFrame(rows + [(900, None, "empty")], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(80)] + [(90, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r["source"]: r for r in language_models.quality_by_source(spark, str(tmp_path)).collect()}
+    assert tuple(found[None])[1:4] == (100, 40, 1.0) and tuple(found["plain"])[1:4] == (100, 40, 0.0) and tuple(found["empty"])[1:] == (1, 0, None, None)
+    assert found[None]["mean_difference"] > found["plain"]["mean_difference"]
