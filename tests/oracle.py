@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("products", "pricing_requests", "demand_history", "score_log", "landing_lines")
+TABLES = ("products", "price_history", "pricing_requests", "demand_history", "score_log", "landing_lines")
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
