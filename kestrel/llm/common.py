@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.session import run_dir
+from kestrel.sources.csv import quoted_name
 from kestrel.sources.tables import read_table, spread
 
 
@@ -22,3 +24,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the document table, spread over the cluster's cores."""
     return spread(read_table(spark, data_dir, "documents").select(*columns))
+
+
+def folded(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but the named ones in the column ``others``, and a selection that restores it.
+
+    Steps in between may add columns of any name without touching the table's own.
+    """
+    others = [c for c in docs.columns if c not in names]
+    inner = F.struct(F.lit(True).alias("c"), *[F.col(quoted_name(c)).alias(f"c{i}") for i, c in enumerate(others)])
+    restored = [F.col(c) if c in names else F.col("others")[f"c{others.index(c)}"].alias(c) for c in docs.columns]
+    return docs.select(*names, inner.alias("others")), restored

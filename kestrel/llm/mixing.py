@@ -10,7 +10,7 @@ from kestrel.llm.common import read_documents, written
 DIMENSIONS = ("source", "lang", "topic")
 # Topics by the first rule that a text meets; all others are prose.
 TOPIC_RULES = {
-    "contact": r"[a-z0-9.]+@[a-z0-9.-]+\.[a-z]{2,}",
+    "contact": r"(?<![a-z0-9.])[a-z0-9.]++@[a-z0-9.-]+\.[a-z]{2,}",
     "legal": r"(?i)\b(?:licensed? under|all rights reserved)\b",
     "code": r"(?:[=;{}]\s*\n|\bdef \w+\(|\breturn\b.*;)",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.common import read_documents, written
+from kestrel.llm.common import folded, read_documents, written
 from kestrel.llm.components import connected_components
 from kestrel.llm.words import Words, mix, shingles, text_chunks, words_of
 
@@ -268,6 +268,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     A null doc_id counts as the largest.
     """
+    docs, restored = folded(docs, "doc_id", "text")
     members = written(_classes(docs), "classes")
     first = members.select("first.*").distinct()
     id_ = F.col("doc_id").cast("long")
@@ -281,7 +282,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     shared = shared.mapInArrow(_with_content, T.StructType([shared.schema["row"], T.StructField("content", T.BinaryType())]))
     first = first.select(F.col("doc_id").alias("id"), F.col("content").alias("words"))
     chosen = shared.join(first, (F.col("content") == F.col("words")) & F.col("row.doc_id").cast("long").eqNullSafe(F.col("id")), "left_semi")
-    return unique.unionByName(chosen.dropDuplicates(["content"]).select("row.*"))
+    return unique.unionByName(chosen.dropDuplicates(["content"]).select("row.*")).select(restored)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

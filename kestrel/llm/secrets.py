@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,10 +40,11 @@ def find_spans(text: str) -> list[dict]:
     found += [(m.start(), m.end(), 1, m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), m.end(), 2, m[0]) for m in HEX.finditer(text)]
     taken = sorted(found)
+    starts, reach = [s[0] for s in taken], list(accumulate((s[1] for s in taken), max))
     for m in TOKEN.finditer(text):
         value = m[0]
         if (any(c.isdigit() for c in value) and any(c.isalpha() for c in value) and _entropy(value) >= MIN_ENTROPY
-                and not any(a < m.end() and m.start() < b for a, b, _, _ in taken)):
+                and not ((before := bisect_left(starts, m.end())) and reach[before - 1] > m.start())):
             found.append((m.start(), m.end(), 3, value))
     return [{"start": a, "end": b, "kind": k, "secret": hashlib.sha256(v.encode()).hexdigest()} for a, b, k, v in sorted(found)]
 
