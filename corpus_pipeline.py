@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import folded, written
+from kestrel.llm.common import set_aside, written
 from kestrel.llm.decontamination import drop_leaking
 from kestrel.llm.mixing import sample_mixture
 from kestrel.llm.near_duplicates import drop_near_duplicates
@@ -22,7 +22,7 @@ from kestrel.sources.tables import read_table
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = train_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    rows, restored = folded(docs, "text")
+    rows, restored = set_aside(docs, "text")
     return score_toxicity(rows, model).where("toxicity < 0.5").select(restored)
 
 

@@ -26,12 +26,11 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return spread(read_table(spark, data_dir, "documents").select(*columns))
 
 
-def folded(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
-    """``docs`` with all columns but the named ones in the column ``others``, and a selection that restores it.
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but the named ones called by their position, and a selection that restores their names.
 
-    Steps in between may add columns of any name without touching the table's own.
+    Steps in between may then add columns of other names without touching the table's own.
     """
-    others = [c for c in docs.columns if c not in names]
-    inner = F.struct(F.lit(True).alias("c"), *[F.col(quoted_name(c)).alias(f"c{i}") for i, c in enumerate(others)])
-    restored = [F.col(c) if c in names else F.col("others")[f"c{others.index(c)}"].alias(c) for c in docs.columns]
-    return docs.select(*names, inner.alias("others")), restored
+    at = {c: F.col(c) if c in names else F.col(f"c{i}") for i, c in enumerate(docs.columns)}
+    renamed = [F.col(quoted_name(c)).alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in names]
+    return docs.select(*names, *renamed), [column.alias(c) for c, column in at.items()]

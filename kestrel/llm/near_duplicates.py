@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.common import folded, read_documents, written
+from kestrel.llm.common import read_documents, set_aside, written
 from kestrel.llm.components import connected_components
 from kestrel.llm.words import Words, mix, shingles, text_chunks, words_of
 
@@ -268,7 +268,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     A null doc_id counts as the largest.
     """
-    docs, restored = folded(docs, "doc_id", "text")
+    docs, restored = set_aside(docs, "doc_id", "text")
     members = written(_classes(docs), "classes")
     first = members.select("first.*").distinct()
     id_ = F.col("doc_id").cast("long")
