@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import profile
+from kestrel.operators import profile, summaries
 from kestrel.operators.prepare import drop_missing, features_and_label as to_features, hash_split, number_rows, preview
 from kestrel.session import run_dir
 from kestrel.sources.tables import DEMAND_COLUMNS, read_table
@@ -48,6 +48,19 @@ def describe_demand_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe(demand(spark, data_dir), NUMERIC, approximate=True)
 
 
+def describe_demand_by_date_range(spark: SparkSession, data_dir: str, days: int = 28, summaries_path: str | None = None) -> DataFrame:
+    """Summary statistics of the measures over the ``days`` calendar days that end with each observed day.
+
+    Every stored row counts. The table is read once, for daily summaries in
+    a new folder (``summaries_path``); the ranges are answered from these.
+    """
+    path = summaries_path or run_dir(spark, "daily_summaries")
+    summaries.add_summaries(demand(spark, data_dir), "obs_date", MEASURES, path)
+    stored = summaries.read_summaries(spark, path)
+    ranges = stored.select(F.date_sub("day", days - 1).alias("range_start"), F.col("day").alias("range_end"))
+    return summaries.describe_ranges(stored, ranges).drop("range_start")
+
+
 def clean_then_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics after dropping incomplete rows (copies stay)."""
     return profile.describe(drop_missing(demand(spark, data_dir)), NUMERIC)
