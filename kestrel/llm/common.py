@@ -26,11 +26,12 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return spread(read_table(spark, data_dir, "documents").select(*columns))
 
 
-def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+def set_aside(docs: DataFrame, *names: str, **added: Column) -> tuple[DataFrame, list[Column]]:
     """``docs`` with all columns but the named ones called by their position, and a selection that restores their names.
 
-    Steps in between may then add columns of other names without touching the table's own.
+    Steps in between may then add columns of other names without touching the
+    table's own. ``added`` are such columns, made from those of ``docs``.
     """
     at = {c: F.col(c) if c in names else F.col(f"c{i}") for i, c in enumerate(docs.columns)}
     renamed = [F.col(quoted_name(c)).alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in names]
-    return docs.select(*names, *renamed), [column.alias(c) for c, column in at.items()]
+    return docs.select(*names, *renamed, *[c.alias(n) for n, c in added.items()]), [column.alias(c) for c, column in at.items()]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.common import read_documents, written
+from kestrel.llm.common import read_documents, set_aside, written
 from kestrel.llm.words import text_chunks
 
 # Kinds in the order in which spans at the same place are listed.
@@ -58,12 +58,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*part.columns, spans], [*part.schema.names, "spans"])
 
 
-def _scanned(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
-    """``row_id, row, repository, owner, text, spans``; ``row`` holds all columns."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"),
-                       F.xxhash64(repository).alias("repository"), F.xxhash64(owner).alias("owner"),
-                       F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(_scan, T.StructType([*rows.schema, T.StructField("spans", T._parse_datatype_string(SPAN))]))
+def _scanned(docs: DataFrame, repository: Column, owner: Column) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with ``row_id, repository, owner, spans``, and a selection that restores its own columns."""
+    rows, restored = set_aside(docs.withColumn("text", F.col("text").cast("string")), "text", row_id=F.monotonically_increasing_id(),
+                               repository=F.xxhash64(repository), owner=F.xxhash64(owner))
+    return rows.mapInArrow(_scan, T.StructType([*rows.schema, T.StructField("spans", T._parse_datatype_string(SPAN))])), restored
 
 
 def _judged(found: DataFrame, max_owners: int) -> DataFrame:
@@ -92,8 +91,9 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners:
     ``owners`` and ``live``. Null texts are empty and have no spans. A null
     repository or owner is one unknown repository or owner.
     """
-    found = written(_scanned(docs, repository, owner).select("row_id", F.col("row.doc_id").alias("doc_id"), "repository",
-                                                             "owner", "spans"), "secrets")
+    scanned, restored = _scanned(docs, repository, owner)
+    doc_id = restored[docs.columns.index("doc_id")]
+    found = written(scanned.select("row_id", doc_id, "repository", "owner", "spans"), "secrets")
     judged = _judged(found, max_owners)
     none = F.array().cast(judged.schema["spans"].dataType)
     return found.select("row_id", "doc_id").join(judged, "row_id", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
@@ -101,26 +101,25 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners:
 
 def mask_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners: int = MAX_OWNERS, mask: str = "[secret]") -> DataFrame:
     """``docs`` with ``mask`` in the place of each live secret; copied examples and all other columns stay."""
-    scanned = _scanned(docs, repository, owner)
-    found = written(scanned.where("size(spans) > 0").drop("text"), "secrets")
+    scanned, restored = _scanned(docs, repository, owner)
+    found = written(scanned.where("size(spans) > 0"), "secrets")
     live = _judged(found, max_owners).select("row_id", F.filter("spans", lambda s: s["live"]).alias("live"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, spans in zip(batch["text"].to_pylist(), batch["live"].to_pylist()):
-                parts, at = [], 0
-                for s in spans:
-                    if s["start"] >= at:
-                        parts += [text[at:s["start"]], mask]
-                    at = max(at, s["end"])
-                texts.append("".join(parts) + text[at:])
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
-
-    hit = found.drop("spans").join(live, "row_id").select("row", F.col("row.text").cast("string").alias("text"), "live")
-    hit = hit.mapInArrow(cut, T.StructType([hit.schema["row"], T.StructField("text", T.StringType())]))
-    hit = hit.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-    return scanned.where("size(spans) = 0").select("row.*").unionByName(hit)
+            for part in text_chunks(batch):
+                texts = []
+                for text, spans in zip(part["text"].to_pylist(), part["live"].to_pylist()):
+                    parts, at = [], 0
+                    for s in spans:
+                        if s["start"] >= at:
+                            parts += [text[at:s["start"]], mask]
+                        at = max(at, s["end"])
+                    texts.append("".join(parts) + text[at:])
+                yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    hit = found.drop("spans", "repository", "owner").join(live, "row_id")
+    return scanned.where("size(spans) = 0").select(restored).union(hit.mapInArrow(cut, hit.schema).select(restored))
 
 
 def _joined(spans: Column) -> Column:
