@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,24 +18,39 @@ from kestrel.llm.words import text_chunks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 RULES = ("start", "end", "split")
+# The split pattern looks ahead from white space, which overflows its stack on runs of a million.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
-_encoders: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
+_encoders: dict[int, tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]] = {}
 
 
-def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """A tokenizer from the text of its rank file and each token's bytes; made once in each process."""
+def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """A tokenizer from the text of its rank file, one for white space alone, and each token's bytes; made once in each process."""
     if hash(ranks) not in _encoders:
         pieces = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         sizes = np.zeros(max(pieces.values()) + 1, np.int64)
         sizes[list(pieces.values())] = [len(p) for p in pieces]
-        _encoders[hash(ranks)] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=pieces, special_tokens={}), sizes
+        text, blank = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=pieces, special_tokens={})
+                       for name, pattern in (("text", SPLIT_PATTERN), ("blank", r"\s+")))
+        _encoders[hash(ranks)] = text, blank, sizes
     return _encoders[hash(ranks)]
 
 
+def encode(text: str, ranks: bytes) -> list[int]:
+    """The tokens of a text, long runs of white space encoded by themselves."""
+    whole, blank, _ = encoder(ranks)
+    tokens, at = [], 0
+    for run in LONG_BLANK.finditer(text):
+        # The last blank before a word belongs to the word.
+        end = run.end() - (run.end() < len(text))
+        tokens += whole.encode_ordinary(text[at:run.start()]) + blank.encode_ordinary(text[run.start():end])
+        at = end
+    return tokens + whole.encode_ordinary(text[at:])
+
+
 def token_spans(text: str, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each token in code points; a token that holds a part of a character spans it."""
-    encoding, sizes = encoder(ranks)
-    ends = np.cumsum(sizes[encoding.encode_ordinary(text)])
+    ends = np.cumsum(encoder(ranks)[2][encode(text, ranks)])
     begins = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
     first_bytes = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
     character = np.cumsum(first_bytes) - 1
