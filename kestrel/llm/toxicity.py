@@ -16,10 +16,11 @@ from kestrel.llm.common import read_documents, written
 from kestrel.llm.words import WordTable, mix, text_chunks, words_of
 from kestrel.sources.tables import read_table
 
-# A window is one word between a head that both dictionaries hold, which pays
-# a frame's fixed costs, and a tail, so that a match can reach the word's end.
+# A window is one word, or a part of a longer one, between a head that both
+# dictionaries hold, which pays a frame's fixed costs, and a tail, so that a
+# match can reach the word's end. Parts overlap by half.
 HEAD, TAIL = b"\x01zq7vk2xj9wf5\x02", b"\x03\x04\x05\x06\x07\x08\x0b\x0c"
-MAX_WINDOW_BYTES = 256
+WINDOW_BYTES = 256
 THRESHOLDS = (1, 2, 3, 4, 5, 6)
 SAMPLE_ROWS = 6_000
 DICTIONARY_BYTES = 98_304
@@ -45,7 +46,7 @@ class ToxicityModel:
         return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
     def word_table(self) -> WordTable:
-        """How many bytes the toxic dictionary saves over the ordinary one, for each word.
+        """For each word: how many of its windows the toxic dictionary makes at least 1, 2, ... bytes shorter, and how many it has.
 
         Kept between the tasks of a worker process.
         """
@@ -53,20 +54,23 @@ class ToxicityModel:
         if key not in _tables:
             toxic, ordinary = self._compressor(self.toxic).compress, self._compressor(self.ordinary).compress
 
-            def saved(words: list[bytes]) -> np.ndarray:
-                windows = [HEAD + b" " + w[:MAX_WINDOW_BYTES] + b" " + TAIL for w in words]
-                return np.fromiter((len(ordinary(w)) - len(toxic(w)) for w in windows), np.int16, len(windows))
+            def compare(words: list[bytes]) -> np.ndarray:
+                parts = [range(0, max(len(w) - WINDOW_BYTES // 2, 1), WINDOW_BYTES // 2) for w in words]
+                owner = np.repeat(np.arange(len(words)), [len(p) for p in parts])
+                windows = (HEAD + b" " + w[at:at + WINDOW_BYTES] + b" " + TAIL for w, p in zip(words, parts) for at in p)
+                saved = np.fromiter((len(ordinary(w)) - len(toxic(w)) for w in windows), np.int16, len(owner))
+                counts = [np.bincount(owner[saved >= t], minlength=len(words)) for t in THRESHOLDS]
+                return np.stack([*counts, np.bincount(owner, minlength=len(words))], axis=1).astype(np.int32)
 
             _tables.clear()
-            _tables[key] = WordTable(saved)
+            _tables[key] = WordTable(compare)
         return _tables[key]
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text: how many windows save at least 1, 2, ... bytes (log scale), and its length."""
+        """For each text: how many windows save at least 1, 2, ... bytes, and how many it has (log scale)."""
         words = words_of(texts)
-        saved, owner = self.word_table().lookup(words), words.owners()
-        counts = [np.bincount(owner[saved >= t], minlength=len(texts)) for t in THRESHOLDS]
-        return np.log1p(np.stack([*counts, words.counts], axis=1).astype(float))
+        counts, owner = self.word_table().lookup(words), words.owners()
+        return np.log1p(np.stack([np.bincount(owner, c, len(texts)) for c in counts.T], axis=1))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         return _logistic(self.features(texts), self.weights)
