@@ -6,6 +6,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,33 +14,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import read_documents, written
-from kestrel.llm.words import WordTable, prefix_hashes, span_hashes, text_chunks, words_of
+from kestrel.llm.words import IS_WORD, WordTable, prefix_hashes, span_hashes, text_chunks, words_of
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SAMPLE_ROWS = 1_500
-PIECE_BYTES, WORD_BYTES = 8, 24
+# Longer words are learned from in parts of so many bytes; they are scored whole.
+PART_BYTES = 24
+# Bytes after which sums are scaled, and after which the next pieces are looked up.
+SCALE_BYTES, BLOCK_BYTES = 16, 1 << 14
 ROUNDS, SMOOTHING = 3, 0.1
 
 _tables: dict[bytes, WordTable] = {}
 
 
 def load_pieces(path: str) -> list[bytes]:
-    """The lower-case pieces of a public rank file, up to ``PIECE_BYTES`` long; every byte is one."""
+    """The lower-case pieces of a public rank file that can stand in a word with the space before it; every byte is one."""
     with open(path, "rb") as file:
         pieces = {base64.b64decode(line.split()[0]) for line in file if line.strip()}
-    pieces |= {bytes([b]) for b in range(256)}
-    return sorted(p for p in pieces if len(p) <= PIECE_BYTES and p == p.lower())
+    inside = lambda piece: IS_WORD[np.frombuffer(piece, np.uint8)].all()
+    return sorted({p for p in pieces if p == p.lower() and inside(p.removeprefix(b" "))} | {bytes([b]) for b in range(256)})
 
 
 @dataclass
 class PieceModel:
-    """Piece probabilities of each language over one vocabulary."""
+    """Piece probabilities of each language over one vocabulary, which has a piece for every byte."""
 
     pieces: list[bytes]
     languages: list[str]
     probability: np.ndarray  # (pieces, languages)
     keys: np.ndarray = field(init=False)
     rank: np.ndarray = field(init=False)
+    sizes: list[int] = field(init=False)
 
     def __post_init__(self) -> None:
         data = np.frombuffer(b"".join(self.pieces), np.uint8)
@@ -48,54 +53,71 @@ class PieceModel:
         keys = span_hashes(prefix_hashes(data), starts, ends)
         self.rank = np.argsort(keys)
         self.keys = keys[self.rank]
-
-    def _lattice(self, words: list[bytes]) -> tuple[np.ndarray, list[list[tuple[int, np.ndarray, np.ndarray]]]]:
-        """Word lengths, and for each end position the pieces that end there: (start, words, pieces)."""
-        # The space before a word belongs to it; a longer word counts by its beginning.
-        texts = [b" " + w[:WORD_BYTES - 1] for w in words]
-        sizes = np.array([len(t) for t in texts], np.int64)
-        ends = np.cumsum(sizes)
-        begins, prefix = ends - sizes, prefix_hashes(np.frombuffer(b"".join(texts), np.uint8))
-        arcs = []
-        for end in range(1, WORD_BYTES + 1):
-            long_enough, here = np.flatnonzero(sizes >= end), []
-            for start in range(max(0, end - PIECE_BYTES), end) if len(long_enough) else ():
-                keys = span_hashes(prefix, begins[long_enough] + start, begins[long_enough] + end)
-                slot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                known = self.keys[slot] == keys
-                if known.any():
-                    here.append((start, long_enough[known], self.rank[slot[known]]))
-            arcs.append(here)
-        return sizes, arcs
-
-    def _forward(self, n: int, arcs: list) -> np.ndarray:
-        """Probability of each word's first bytes in each language, summed over all segmentations."""
-        total = np.zeros((WORD_BYTES + 1, n, len(self.languages)))
-        total[0] = 1
-        for end, here in enumerate(arcs, 1):
-            for start, word, piece in here:
-                total[end, word] += total[start, word] * self.probability[piece]
-        return total
+        self.sizes = sorted({len(p) for p in self.pieces})
+
+    def _arcs(self, texts: list[bytes], first: int, last: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each end from ``first + 1`` to ``last``, the pieces that end there: (text, start, piece), in the order of texts."""
+        low = max(first - self.sizes[-1], 0)
+        parts = [t[low:last] for t in texts]
+        size = np.array([len(p) for p in parts])
+        text = np.repeat(np.arange(len(parts)), size)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size) + low
+        prefix, found = prefix_hashes(np.frombuffer(b"".join(parts), np.uint8)), []
+        left = low + size[text] - place
+        for n in self.sizes:
+            begin = np.flatnonzero((left >= n) & (place + n > first))
+            keys = span_hashes(prefix, begin, begin + n)
+            slot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            known = self.keys[slot] == keys
+            begin = begin[known]
+            found.append((place[begin] + n, text[begin], place[begin], self.rank[slot[known]]))
+        end, text, start, piece = map(np.concatenate, zip(*found))
+        order = np.lexsort((text, end))
+        bounds = np.searchsorted(end[order], np.arange(first + 1, first + 2 + max(low + size.max(initial=0) - first, 0)))
+        for a, b in pairwise(bounds.tolist()):
+            yield text[order[a:b]], start[order[a:b]], piece[order[a:b]]
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word in each language."""
-        if not words:
-            return np.zeros((0, len(self.languages)))
-        sizes, arcs = self._lattice(words)
-        return np.log(np.maximum(self._forward(len(words), arcs)[sizes, np.arange(len(words))], 1e-300))
+        """Log probability of each word in each language, summed over all segmentations of the whole word."""
+        step = max(1_000_000 // max(len(self.languages), 1), 1)
+        return np.concatenate([np.zeros((0, len(self.languages))), *(
+            self._scores([b" " + w for w in words[i:i + step]]) for i in range(0, len(words), step))])
+
+    def _scores(self, texts: list[bytes]) -> np.ndarray:
+        # Only the sums that the longest piece can reach back to are kept.
+        ring = self.sizes[-1] + 1
+        sums = np.ones((ring, len(texts), len(self.languages)))
+        scale, size, end = np.zeros(sums.shape[1:]), np.array([len(t) for t in texts]), 0
+        while len(active := np.flatnonzero(size > end)):
+            for text, start, piece in self._arcs([texts[i] for i in active], end, end + BLOCK_BYTES):
+                end += 1
+                firsts = np.flatnonzero(np.diff(text, prepend=-1))
+                here = active[text[firsts]]
+                now = np.add.reduceat(sums[start % ring, active[text]] * self.probability[piece], firsts)
+                sums[end % ring, here] = now
+                if end % SCALE_BYTES == 0:
+                    sums[:, here] /= now
+                    scale[here] += np.log(now)
+        return scale + np.log(sums[size % ring, np.arange(len(texts))])
 
     def expected_counts(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the words, given ``counts`` of them in each language."""
-        sizes, arcs = self._lattice(words)
-        ahead = self._forward(len(words), arcs)
+        parts = [(t[at:at + PART_BYTES], i) for i, t in enumerate(b" " + w for w in words) for at in range(0, len(t), PART_BYTES)]
+        texts, every = [t for t, _ in parts], np.arange(len(parts))
+        size, arcs = np.array([len(t) for t in texts], np.int64), list(self._arcs(texts, 0, PART_BYTES)) if texts else []
+        ahead = np.zeros((PART_BYTES + 1, len(texts), len(self.languages)))
+        ahead[0] = 1
+        for end, (text, start, piece) in enumerate(arcs, 1):
+            firsts = np.flatnonzero(np.diff(text, prepend=-1))
+            ahead[end, text[firsts]] = np.add.reduceat(ahead[start, text] * self.probability[piece], firsts)
         behind = np.zeros_like(ahead)
-        behind[sizes, np.arange(len(words))] = counts / np.maximum(ahead[sizes, np.arange(len(words))], 1e-300)
+        behind[size, every] = counts[[i for _, i in parts]] / ahead[size, every]
         expected = np.zeros_like(self.probability)
         for end in range(len(arcs), 0, -1):
-            for start, word, piece in arcs[end - 1]:
-                flow = self.probability[piece] * behind[end, word]
-                np.add.at(expected, piece, ahead[start, word] * flow)
-                behind[start, word] += flow
+            text, start, piece = arcs[end - 1]
+            flow = self.probability[piece] * behind[end, text]
+            np.add.at(expected, piece, ahead[start, text] * flow)
+            behind[start, text] += flow
         return expected
 
     def word_table(self) -> WordTable:
@@ -145,8 +167,9 @@ def train(labelled: DataFrame, pieces: list[bytes], sample_rows: int = SAMPLE_RO
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(shared.value.probability)
             for batch in batches:
-                for at in range(0, batch.num_rows, 20_000):
-                    part = batch.slice(at, 20_000)
+                step = max(min(20_000, 400_000 // total.shape[1]), 1)
+                for at in range(0, batch.num_rows, step):
+                    part = batch.slice(at, step)
                     counts = np.zeros((part.num_rows, total.shape[1]))
                     counts[np.arange(part.num_rows), part["code"].to_numpy()] = part["n"].to_numpy()
                     total += shared.value.expected_counts(part["word"].to_pylist(), counts)
