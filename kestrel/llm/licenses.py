@@ -16,20 +16,58 @@ from kestrel.llm.words import Words, text_chunks, words_of
 # Phrases that count wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices by label. [ ] encloses wording that may be missing, <n> stands for up to n words of any kind.
-TEMPLATES = {
+# Short notices by label. [ ] encloses wording that may be missing, <n> stands for up to n words of any kind.
+NOTICES = {
     "apache-2.0": ["[this <2> is] licensed under the apache license [,] version 2.0 [the license]"],
     "cc-by": ["[this <2> is] licensed under [a] cc by <2>",
               "[this <2> is] licensed under a creative commons attribution <1> [international] license"],
     "cc-by-nc": ["[this <2> is] licensed under [a] cc by nc <2>"],
-    "gpl": ["[this <2> is] licensed under the [gnu] general public license [version <2>]",
-            "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"],
-    "mit": ["[this <2> is] released under the mit license", "[this <2> is] licensed under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
+    "gpl": ["[this <2> is] licensed under the [gnu] general public license [version <2>]"],
+    "mit": ["[this <2> is] released under the mit license", "[this <2> is] licensed under the mit license"],
     "reserved": ["[copyright <6>] all rights reserved"],
 }
 
+# Whole licence texts, and the notice that the GPL asks for in each file.
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice [(including the next paragraph)] shall be included in all copies or
+substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <12> BE LIABLE FOR
+ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+[1.] Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+[2.] Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+[[3.] Neither the name of <12> nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.]
+THIS SOFTWARE IS PROVIDED BY <12> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <12> BE LIABLE FOR ANY
+DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
+USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+ISC = """Permission to use, copy, modify, and[/or] distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND <12> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <12> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
+CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+GPL = """This <3> is free software[:] you can redistribute it and/or modify it under the terms of the GNU General Public License as
+published by the Free Software Foundation[, either] version <1> of the License[, or (at your option) any later version].
+[This] <3> is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."""
+
+TEMPLATES = {label: [*NOTICES.get(label, []), *texts] for label, texts in
+             {**dict.fromkeys(NOTICES, []), "mit": [MIT], "bsd": [BSD], "isc": [ISC], "gpl": [GPL]}.items()}
+
 
 class Template:
     """A token automaton; ``edges[state]`` maps a word (None: any word) to the next states."""
@@ -38,7 +76,7 @@ class Template:
         self.label = label
         self.edges: list[dict[int | None, set[int]]] = [{}]
         ends, opened = {0}, []
-        for piece in re.findall(r"\[|\]|<\d+>|[a-z0-9]+", text):
+        for piece in re.findall(r"\[|\]|<\d+>|[a-z0-9]+", text.lower()):
             if piece == "[":
                 opened.append(ends)
             elif piece == "]":
