@@ -22,13 +22,13 @@ all calls) has to sit whole in one task:
 Several (max_calls, period) settings share one pass: segments cut by the
 longest period are valid for every shorter one.
 
-A key that never pauses for a full period forms one segment, which one task
-folds sequentially (in streaming fashion, with bounded memory).
+A key that never pauses for a full period forms one segment. It is cut into
+chunks, and only the times of its events are folded in order (see ``cap_events``).
 """
 
 from __future__ import annotations
 
-from collections import deque
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +40,7 @@ from kestrel.session import run_dir
 
 MICROS = 1_000_000
 BUCKET_MICROS = 3600 * MICROS
+STATE_TYPE = "array<array<bigint>>"
 
 
 def accepted_column(max_calls: int, period_seconds: float) -> str:
@@ -69,74 +70,116 @@ def _segments(df: DataFrame, key: str, ts: str, tie: str, period_us: int, bucket
     )
 
 
-def _fold(settings: list[tuple[int, int]], key: str, out_cols: list[str], row_cols: list[str]):
-    """Build the ``mapInPandas`` function folding the sorted rows of each chunk.
+def _accept(times: list[int], start: int, end: int, limit: int, period: int, accepted: list[int]) -> tuple[list[int], list[int]]:
+    """Fold the sorted ``times[start:end]`` after the ``accepted`` ones.
 
-    Each chunk starts from its ``_init`` state (one list of accepted times per
-    setting; NULL means empty). Besides the rows with their flags, one state
-    row per chunk carries the accepted times that can still matter after it.
+    Returns the positions that are accepted, and the accepted times that
+    still count at the last of these times.
     """
+    if limit < 1 or start == end:
+        return [], accepted
+    accepted, taken, i = list(accepted), [], start
+    while i < end:
+        if len(accepted) < limit or accepted[-limit] <= times[i] - period:
+            accepted.append(times[i])
+            taken.append(i)
+            i += 1
+        else:
+            # Nothing is accepted until the oldest accepted call leaves the window.
+            i = bisect_left(times, accepted[-limit] + period, i, end)
+    return taken, [a for a in accepted[-limit:] if a > times[end - 1] - period]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        windows = [deque() for _ in settings]
-        last_t = None
-        states: list[dict] = []
 
-        def close():
-            if current is None:
-                return
-            kept = [[a for a in w if a > last_t - period] for w, (_, period) in zip(windows, settings)]
-            states.append({key: current[0], "_seg": current[1], "_c": current[2], "_state": kept})
+def _as_lists(state) -> list[list[int]]:
+    return [[int(a) for a in accepted] for accepted in state]
+
+
+def _flag_events(settings: list[tuple[int, int]], key: str, columns: list[str], out_cols: list[str]):
+    """Build the ``mapInPandas`` function that flags the sorted rows of each chunk.
+
+    Each chunk starts from its ``_init`` state (one list of accepted times per
+    setting; NULL means empty).
+    """
+    fewest = min(limit for limit, _ in settings)
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, []
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[key].to_numpy(dtype=object)
-            segs = pdf["_seg"].to_numpy(dtype=np.int64)
-            chunks = pdf["_c"].to_numpy(dtype=np.int64)
-            times = pdf["_t"].to_numpy(dtype=np.int64)
-            inits = pdf["_init"].to_numpy(dtype=object)
-            flags = [np.zeros(len(pdf), dtype=bool) for _ in settings]
-            for i in range(len(pdf)):
-                ident = (keys[i], segs[i], chunks[i])
-                if ident != current:
-                    close()
-                    current = ident
-                    init = inits[i]
-                    for j, w in enumerate(windows):
-                        w.clear()
-                        if init is not None and init[j] is not None:
-                            w.extend(int(a) for a in init[j])
-                t = times[i]
-                last_t = t
+            ident = [pdf[c].to_numpy() for c in (key, "_seg", "_c")]
+            starts = np.flatnonzero(np.r_[True, np.logical_or.reduce([v[1:] != v[:-1] for v in ident])])
+            ends = np.r_[starts[1:], len(pdf)]
+            times, inits = pdf["_t"].tolist(), pdf["_init"].to_numpy(dtype=object)
+            # A few events from an empty state are all accepted. The first and last chunk may go on in another batch.
+            busy = (ends - starts > fewest) | pdf["_init"].notna().to_numpy()[starts]
+            busy[[0, -1]] = True
+            flags = np.tile(~np.repeat(busy, ends - starts), (len(settings), 1))
+            accepted = [[] for _ in settings]
+            for start, end in zip(starts[busy].tolist(), ends[busy].tolist()):
+                chunk = tuple(v[start] for v in ident)
+                if chunk != current:
+                    current = chunk
+                    state = [[] for _ in settings] if inits[start] is None else _as_lists(inits[start])
                 for j, (limit, period) in enumerate(settings):
-                    w = windows[j]
-                    while w and w[0] <= t - period:
-                        w.popleft()
-                    if len(w) < limit:
-                        w.append(t)
-                        flags[j][i] = True
-            out = pdf[row_cols].copy()
-            for name, f in zip(out_cols, flags):
-                out[name] = f
-            out["_state"] = None
-            out["_kind"] = "row"
-            yield out
-        close()
-        if states:
-            st = pd.DataFrame(states)
-            for c in row_cols:
-                if c not in st.columns:
-                    st[c] = None
-            for name in out_cols:
-                st[name] = None
-            st["_kind"] = "state"
-            yield st[[*row_cols, *out_cols, "_state", "_kind"]]
+                    if end - start <= limit and not state[j] and end < len(pdf):
+                        accepted[j].extend(range(start, end))
+                        continue
+                    taken, state[j] = _accept(times, start, end, limit, period, state[j])
+                    accepted[j].extend(taken)
+            for flag, taken in zip(flags, accepted):
+                flag[np.array(taken, dtype=int)] = True
+            yield pdf[columns].assign(**dict(zip(out_cols, flags)))
 
     return run
 
 
+def _carry_states(settings: list[tuple[int, int]], joined: int, width: int):
+    """Build the ``mapInPandas`` function that carries states through runs of ``width`` sorted chunks.
+
+    Before, states are right for runs of ``joined`` chunks that start empty;
+    afterwards for runs of ``width``. A run is folded anew only until its
+    state is what it was.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state, met = [], []
+        for pdf in batches:
+            states = []
+            for c, times, old in zip(pdf["_c"], pdf["_times"], pdf["_state"]):
+                old = None if old is None else _as_lists(old)
+                if c % width == 0:
+                    state = [[] for _ in settings]
+                    met = [old is not None] * len(settings)
+                elif c % joined == 0:
+                    met = [False] * len(settings)
+                times = [] if all(met) else times.tolist()
+                state = [old[j] if met[j] else _accept(times, 0, len(times), *settings[j], state[j])[1] for j in range(len(settings))]
+                met = [old is not None and state[j] == old[j] for j in range(len(settings))]
+                states.append(state)
+            yield pdf.assign(_state=states)
+
+    return run
+
+
+def _incoming_states(rows: DataFrame, key: str, settings: list[tuple[int, int]], longest_chain: int, n: int, work: str) -> DataFrame:
+    """The state ``_init`` in which each later chunk of a segment starts."""
+    spark = rows.sparkSession
+    chunk = [key, "_seg", "_c"]
+    long = rows.filter(F.col("_c") > 0).select(key, "_seg").distinct()
+    chunks = (rows.select(*chunk, "_t").join(long, [key, "_seg"], "left_semi").groupBy(*chunk)
+              .agg(F.sort_array(F.collect_list("_t")).alias("_times")).withColumn("_state", F.lit(None).cast(STATE_TYPE)))
+    schema = chunks.schema
+    width, passes = 1, 0
+    while width <= longest_chain:
+        joined, width, passes = width, max(2, width * width), passes + 1
+        run = F.floor(F.col("_c") / F.lit(width))
+        (chunks.repartition(n, key, "_seg", run).sortWithinPartitions(*chunk)
+         .mapInPandas(_carry_states(settings, joined, width), schema).write.mode("overwrite").parquet(f"{work}/round_{passes}"))
+        chunks = spark.read.parquet(f"{work}/round_{passes}")
+    return chunks.select(key, "_seg", (F.col("_c") + 1).alias("_c"), F.col("_state").alias("_init"))
+
+
 def cap_events(df: DataFrame, key: str, ts: str, tie: str, settings: list[tuple[int, float]],
                num_partitions: int | None = None, bucket_us: int = BUCKET_MICROS,
                chunk_seconds: float = 600, work_dir: str | None = None) -> DataFrame:
@@ -145,20 +188,17 @@ def cap_events(df: DataFrame, key: str, ts: str, tie: str, settings: list[tuple[
     ``df`` must hold one row per event (remove replays first); ``key`` and
     ``ts`` must not be NULL.
 
-    Segments longer than ``chunk_seconds`` are cut into chunks that are folded
-    in parallel. Round one folds every chunk from empty state; each later
-    round refolds only the chunks whose incoming state -- the final state of
-    the chunk before -- changed, until none changes. The first chunk of a
-    segment is right from the start, so by induction the fixed point is the
-    sequential result; a chunk's fold usually meets its earlier trajectory
-    within a few periods, so two or three rounds suffice. Rows and round
-    results are written below the shared folder.
+    Segments longer than ``chunk_seconds`` are cut into chunks. The state in
+    which each chunk starts is found first, from the times alone: runs of
+    chunks are folded from empty state in parallel, then joined to ever longer
+    runs (2, 4, 16, 256 chunks, ...) until a run is the whole segment. So a
+    handful of passes is enough, however dense the events are. Then all rows
+    are flagged in one pass.
     """
     spark = df.sparkSession
     micro = [(int(m), int(round(p * MICROS))) for m, p in settings]
     longest = max(p for _, p in micro)
-    # Chunks of at least 20 periods let a refold meet its earlier trajectory
-    # inside the chunk, which keeps the number of rounds small.
+    # In chunks of at least 20 periods a fold from another state often comes to the same end.
     chunk_us = max(int(round(chunk_seconds * MICROS)), 20 * longest)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = work_dir or run_dir(spark, "frequency_cap")
@@ -169,52 +209,14 @@ def cap_events(df: DataFrame, key: str, ts: str, tie: str, settings: list[tuple[
     seg = seg.withColumn("_c", F.floor((F.col("_t") - F.col("_seg")) / F.lit(chunk_us)))
     seg.write.mode("overwrite").parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
-    row_cols = rows.columns
-    state_type = "array<array<bigint>>"
-    schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields]
-        + [f"`{c}` boolean" for c in out_cols] + [f"`_state` {state_type}", "`_kind` string"]
-    )
-    fold = _fold(micro, key, out_cols, row_cols)
-
-    def run_round(selected: DataFrame, r: int) -> None:
-        (selected.repartition(n, *chunk).sortWithinPartitions(*chunk, "_t", tie)
-         .mapInPandas(fold, schema).withColumn("_round", F.lit(r))
-         .write.mode("overwrite").parquet(f"{work}/round_{r}"))
-
-    run_round(rows.withColumn("_init", F.lit(None).cast(state_type)), 1)
     longest_chain = rows.agg(F.max("_c")).collect()[0][0] or 0
-    if longest_chain == 0:
-        # No segment spans two chunks: every chunk started from its true state.
-        first = spark.read.parquet(f"{work}/round_1").filter(F.col("_kind") == "row")
-        return first.select(*[F.col(f.name) for f in df.schema.fields], *out_cols)
-    # Each chunk's latest round, the state it started from and its final state.
-    spark.read.parquet(f"{work}/round_1").filter(F.col("_kind") == "state").select(
-        *chunk, "_round", F.lit(None).cast(state_type).alias("_init"), "_state"
-    ).write.mode("overwrite").parquet(f"{work}/chunks_1")
-    r = 1
-    while True:
-        chunks = spark.read.parquet(f"{work}/chunks_{r}")
-        incoming = chunks.select(key, "_seg", (F.col("_c") + 1).alias("_c"), F.col("_state").alias("_next_init"))
-        nxt, init = F.col("_next_init"), F.col("_init")
-        changed = chunks.join(incoming, chunk).filter(init.isNull() | (init != nxt)).select(
-            *chunk, nxt.alias("_init"))
-        changed.write.mode("overwrite").parquet(f"{work}/changed_{r}")
-        changed = spark.read.parquet(f"{work}/changed_{r}")
-        if changed.limit(1).count() == 0:
-            break
-        if r > longest_chain + 1:
-            raise RuntimeError("frequency-cap rounds did not settle; chunk states are inconsistent")
-        r += 1
-        run_round(rows.join(changed, chunk), r)
-        fresh = spark.read.parquet(f"{work}/round_{r}").filter(F.col("_kind") == "state").join(
-            changed, chunk).select(*chunk, "_round", "_init", "_state")
-        chunks.join(changed, chunk, "left_anti").unionByName(fresh).write.mode("overwrite").parquet(
-            f"{work}/chunks_{r}")
-    latest = spark.read.parquet(f"{work}/chunks_{r}").select(*chunk, "_round")
-    results = spark.read.parquet(*[f"{work}/round_{i}" for i in range(1, r + 1)]).filter(F.col("_kind") == "row")
-    final = results.join(latest, [*chunk, "_round"], "left_semi")
-    return final.select(*[F.col(f.name) for f in df.schema.fields], *out_cols)
+    if longest_chain:
+        started = rows.join(_incoming_states(rows, key, micro, longest_chain, n, work), chunk, "left")
+    else:
+        started = rows.withColumn("_init", F.lit(None).cast(STATE_TYPE))
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + [f"`{c}` boolean" for c in out_cols])
+    return (started.repartition(n, *chunk).sortWithinPartitions(*chunk, "_t", tie)
+            .mapInPandas(_flag_events(micro, key, df.columns, out_cols), schema))
 
 
 def cap_calls(df: DataFrame, key: str, ts: str, tie: str, max_calls: int = 5, period_seconds: float = 10,

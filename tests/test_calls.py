@@ -120,3 +120,14 @@ def test_chunked_fold_of_a_key_that_never_pauses(spark, tmp_path):
     assert len(rounds) >= 2
     chunks = spark.read.parquet(str(tmp_path / "cap" / "rows")).select("_c").distinct().count()
     assert chunks > 2
+
+
+def test_few_rounds_where_the_state_never_forgets_its_start(spark, tmp_path):
+    # Evenly spaced calls: a fold that starts elsewhere stays out of step for good.
+    rows = [(i, "even", i * 7.0) for i in range(5000)]
+    settings = [(2, 60), (3, 10)]
+    got = {r.event_id: r for r in cap_events(_events(spark, rows), "key", "ts", "event_id", settings, chunk_seconds=0,
+                                             work_dir=str(tmp_path / "cap")).collect()}
+    for m, p in settings:
+        assert [got[i][f"accepted_{m}_{p}"] for i in range(len(rows))] == fold([s for _, _, s in rows], m, p)
+    assert len([d for d in os.listdir(tmp_path / "cap") if d.startswith("round_")]) <= 5
