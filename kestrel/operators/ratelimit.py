@@ -9,21 +9,19 @@ taken in time order, ties broken by an id column.
 Distributed plan, built so that no key (a hot client may send a third of
 all calls) has to sit whole in one task:
 
-1. Segments. If the previous event of a key lies at least one period
-   before an event, nothing earlier can be in that event's window, so the
-   fold restarts there with empty state. Such quiet gaps cut each key's
-   history into independent segments. The previous event is found with a
-   window inside (key, hour) buckets plus a small per-bucket table for the
-   first event of each bucket; segment ids follow the same two-level scheme.
-2. Fold. Rows are hash-partitioned by (key, segment) -- a hot key's many
-   segments spread over all tasks -- sorted within partitions and folded by
+1. Chunks. Time is cut into chunks of some minutes, the same for all keys.
+   The accepted events before a chunk matter to it only if its first event
+   follows the last one of the chunk before within a period. Only events near
+   the edges of chunks are read to find where that is so.
+2. States. Where chunks of a key follow each other like that, the state in
+   which each starts is found from the times of their events alone (see
+   ``cap_events``). All other chunks start empty.
+3. Fold. Rows are hash-partitioned by key and chunk -- a hot key's many
+   chunks spread over all tasks -- sorted within partitions and folded by
    ``mapInPandas``, which streams Arrow batches with O(max_calls) state.
 
-Several (max_calls, period) settings share one pass: segments cut by the
-longest period are valid for every shorter one.
-
-A key that never pauses for a full period forms one segment. It is cut into
-chunks, and only the times of its events are folded in order (see ``cap_events``).
+Several (max_calls, period) settings share one pass: chunks that are
+separate for the longest period are so for every shorter one.
 """
 
 from __future__ import annotations
@@ -39,7 +37,6 @@ from pyspark.sql import functions as F
 from kestrel.session import run_dir
 
 MICROS = 1_000_000
-BUCKET_MICROS = 3600 * MICROS
 STATE_TYPE = "array<array<bigint>>"
 
 
@@ -48,26 +45,20 @@ def accepted_column(max_calls: int, period_seconds: float) -> str:
     return f"accepted_{max_calls}_{period}"
 
 
-def _segments(df: DataFrame, key: str, ts: str, tie: str, period_us: int, bucket_us: int) -> DataFrame:
-    """Add ``_t`` (event time in microseconds) and ``_seg`` (segment start time)."""
-    t = df.withColumn("_t", F.unix_micros(F.col(ts))).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)))
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_t", tie)
-    t = t.withColumn("_prev", F.lag("_t").over(in_bucket))
-    buckets = t.groupBy(key, "_b").agg(F.max("_t").alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(by_bucket))
-    t = t.join(buckets.select(key, "_b", "_prev_last"), [key, "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    t = t.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(period_us)), F.col("_t")))
-    t = t.withColumn("_local_seg", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = t.groupBy(key, "_b").agg(F.max("_start").alias("_bucket_start"))
-    starts = starts.withColumn(
-        "_carried", F.max("_bucket_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    t = t.join(starts.select(key, "_b", "_carried"), [key, "_b"])
-    return t.withColumn("_seg", F.coalesce("_local_seg", "_carried")).drop(
-        "_b", "_prev", "_prev_last", "_start", "_local_seg", "_carried"
-    )
+def _chains(rows: DataFrame, key: str, period_us: int, chunk_us: int) -> DataFrame:
+    """The chunks ``_c`` with events near an edge, and ``_seg``, the first chunk of the chain that each belongs to.
+
+    A chunk continues the chain of the one before it if less than a period
+    lies between their events.
+    """
+    place = F.col("_t") - F.col("_c") * F.lit(chunk_us)
+    at_start, at_end = place < period_us, place >= chunk_us - period_us
+    edges = rows.filter(at_start | at_end).groupBy(key, "_c").agg(
+        F.min(F.when(at_start, F.col("_t"))).alias("_first"), F.max(F.when(at_end, F.col("_t"))).alias("_last"))
+    in_order = Window.partitionBy(key).orderBy("_c")
+    follows = (F.lag("_c").over(in_order) == F.col("_c") - 1) & (F.col("_first") - F.lag("_last").over(in_order) < period_us)
+    edges = edges.withColumn("_start", F.when(~F.coalesce(follows, F.lit(False)), F.col("_c")))
+    return edges.select(key, "_c", F.max("_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_seg"))
 
 
 def _accept(times: list[int], start: int, end: int, limit: int, period: int, accepted: list[int]) -> tuple[list[int], list[int]]:
@@ -100,20 +91,25 @@ def _flag_events(settings: list[tuple[int, int]], key: str, columns: list[str],
     Each chunk starts from its ``_init`` state (one list of accepted times per
     setting; NULL means empty).
     """
-    fewest = min(limit for limit, _ in settings)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, []
         for pdf in batches:
             if pdf.empty:
                 continue
-            ident = [pdf[c].to_numpy() for c in (key, "_seg", "_c")]
+            ident = [pdf[c].to_numpy() for c in (key, "_c")]
             starts = np.flatnonzero(np.r_[True, np.logical_or.reduce([v[1:] != v[:-1] for v in ident])])
             ends = np.r_[starts[1:], len(pdf)]
-            times, inits = pdf["_t"].tolist(), pdf["_init"].to_numpy(dtype=object)
-            # A few events from an empty state are all accepted. The first and last chunk may go on in another batch.
-            busy = (ends - starts > fewest) | pdf["_init"].notna().to_numpy()[starts]
+            at, inits = pdf["_t"].to_numpy(), pdf["_init"].to_numpy(dtype=object)
+            times, number = at.tolist(), np.repeat(np.arange(len(starts)), ends - starts)
+            # From an empty state all events are accepted, unless more than the limit lie within a period.
+            # The first and last chunk may go on in another batch.
+            busy = pdf["_init"].notna().to_numpy()[starts]
             busy[[0, -1]] = True
+            for limit, period in settings:
+                before = max(limit, 0)
+                earlier = slice(0, max(len(at) - before, 0))
+                busy[number[before:][(number[before:] == number[earlier]) & (at[before:] - at[earlier] < period)]] = True
             flags = np.tile(~np.repeat(busy, ends - starts), (len(settings), 1))
             accepted = [[] for _ in settings]
             for start, end in zip(starts[busy].tolist(), ends[busy].tolist()):
@@ -146,7 +142,7 @@ def _carry_states(settings: list[tuple[int, int]], joined: int, width: int):
         state, met = [], []
         for pdf in batches:
             states = []
-            for c, times, old in zip(pdf["_c"], pdf["_times"], pdf["_state"]):
+            for c, times, old in zip(pdf["_c"] - pdf["_seg"], pdf["_times"], pdf["_state"]):
                 old = None if old is None else _as_lists(old)
                 if c % width == 0:
                     state = [[] for _ in settings]
@@ -162,38 +158,40 @@ def _carry_states(settings: list[tuple[int, int]], joined: int, width: int):
     return run
 
 
-def _incoming_states(rows: DataFrame, key: str, settings: list[tuple[int, int]], longest_chain: int, n: int, work: str) -> DataFrame:
-    """The state ``_init`` in which each later chunk of a segment starts."""
+def _incoming_states(rows: DataFrame, chains: DataFrame, key: str, settings: list[tuple[int, int]], longest_chain: int,
+                     n: int, work: str) -> DataFrame:
+    """The state ``_init`` in which each later chunk of a chain starts."""
     spark = rows.sparkSession
-    chunk = [key, "_seg", "_c"]
-    long = rows.filter(F.col("_c") > 0).select(key, "_seg").distinct()
-    chunks = (rows.select(*chunk, "_t").join(long, [key, "_seg"], "left_semi").groupBy(*chunk)
+    long = chains.filter(F.col("_c") > F.col("_seg")).select(key, "_seg").distinct()
+    chunks = (rows.select(key, "_c", "_t").join(chains.join(long, [key, "_seg"], "left_semi"), [key, "_c"]).groupBy(key, "_seg", "_c")
               .agg(F.sort_array(F.collect_list("_t")).alias("_times")).withColumn("_state", F.lit(None).cast(STATE_TYPE)))
     schema = chunks.schema
     width, passes = 1, 0
     while width <= longest_chain:
         joined, width, passes = width, max(2, width * width), passes + 1
-        run = F.floor(F.col("_c") / F.lit(width))
-        (chunks.repartition(n, key, "_seg", run).sortWithinPartitions(*chunk)
+        run = F.floor((F.col("_c") - F.col("_seg")) / F.lit(width))
+        (chunks.repartition(n, key, "_seg", run).sortWithinPartitions(key, "_seg", "_c")
          .mapInPandas(_carry_states(settings, joined, width), schema).write.mode("overwrite").parquet(f"{work}/round_{passes}"))
         chunks = spark.read.parquet(f"{work}/round_{passes}")
-    return chunks.select(key, "_seg", (F.col("_c") + 1).alias("_c"), F.col("_state").alias("_init"))
+    # The state after the last chunk of a chain has no chunk to go to.
+    following = chains.filter(F.col("_c") > F.col("_seg")).select(key, "_c")
+    states = chunks.select(key, (F.col("_c") + 1).alias("_c"), F.col("_state").alias("_init")).join(following, [key, "_c"], "left_semi")
+    states.write.mode("overwrite").parquet(f"{work}/states")
+    return spark.read.parquet(f"{work}/states")
 
 
 def cap_events(df: DataFrame, key: str, ts: str, tie: str, settings: list[tuple[int, float]],
-               num_partitions: int | None = None, bucket_us: int = BUCKET_MICROS,
-               chunk_seconds: float = 600, work_dir: str | None = None) -> DataFrame:
+               num_partitions: int | None = None, chunk_seconds: float = 600, work_dir: str | None = None) -> DataFrame:
     """Add one boolean ``accepted_<max_calls>_<period>`` column per (max_calls, period_seconds) setting.
 
     ``df`` must hold one row per event (remove replays first); ``key`` and
     ``ts`` must not be NULL.
 
-    Segments longer than ``chunk_seconds`` are cut into chunks. The state in
-    which each chunk starts is found first, from the times alone: runs of
-    chunks are folded from empty state in parallel, then joined to ever longer
-    runs (2, 4, 16, 256 chunks, ...) until a run is the whole segment. So a
-    handful of passes is enough, however dense the events are. Then all rows
-    are flagged in one pass.
+    The state in which each chunk of a chain starts is found first, from the
+    times alone: runs of chunks are folded from empty state in parallel, then
+    joined to ever longer runs (2, 4, 16, 256 chunks, ...) until a run is the
+    whole chain. So a handful of passes is enough, however dense the events
+    are. Then all rows are flagged in one pass.
     """
     spark = df.sparkSession
     micro = [(int(m), int(round(p * MICROS))) for m, p in settings]
@@ -203,19 +201,19 @@ def cap_events(df: DataFrame, key: str, ts: str, tie: str, settings: list[tuple[
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     work = work_dir or run_dir(spark, "frequency_cap")
     out_cols = [accepted_column(m, p) for m, p in settings]
-    chunk = [key, "_seg", "_c"]
 
-    seg = _segments(df, key, ts, tie, longest, bucket_us)
-    seg = seg.withColumn("_c", F.floor((F.col("_t") - F.col("_seg")) / F.lit(chunk_us)))
-    seg.write.mode("overwrite").parquet(f"{work}/rows")
+    timed = df.withColumn("_t", F.unix_micros(F.col(ts)))
+    timed.withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_us))).write.mode("overwrite").parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
-    longest_chain = rows.agg(F.max("_c")).collect()[0][0] or 0
+    _chains(rows, key, longest, chunk_us).write.mode("overwrite").parquet(f"{work}/chains")
+    chains = spark.read.parquet(f"{work}/chains")
+    longest_chain = chains.agg(F.max(F.col("_c") - F.col("_seg"))).collect()[0][0] or 0
     if longest_chain:
-        started = rows.join(_incoming_states(rows, key, micro, longest_chain, n, work), chunk, "left")
+        started = rows.join(_incoming_states(rows, chains, key, micro, longest_chain, n, work), [key, "_c"], "left")
     else:
         started = rows.withColumn("_init", F.lit(None).cast(STATE_TYPE))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + [f"`{c}` boolean" for c in out_cols])
-    return (started.repartition(n, *chunk).sortWithinPartitions(*chunk, "_t", tie)
+    return (started.repartition(n, key, "_c").sortWithinPartitions(key, "_c", "_t", tie)
             .mapInPandas(_flag_events(micro, key, df.columns, out_cols), schema))
 
 

@@ -131,3 +131,22 @@ def test_few_rounds_where_the_state_never_forgets_its_start(spark, tmp_path):
     for m, p in settings:
         assert [got[i][f"accepted_{m}_{p}"] for i in range(len(rows))] == fold([s for _, _, s in rows], m, p)
     assert len([d for d in os.listdir(tmp_path / "cap") if d.startswith("round_")]) <= 5
+
+
+def test_events_are_computed_once_and_only_chained_chunks_carry_state(spark, tmp_path):
+    # Chunks are 200 seconds long. "busy" calls across the edge at 400 s; "calm" has calls in the same chunks, a period apart.
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [(i, "busy", 390 + i) for i in range(20)] + [(100 + i, "calm", s) for i, s in enumerate([395, 405, 610])]
+    df = _events(spark, rows)
+    got = {r.event_id: r.accepted_2_10 for r in cap_events(df.mapInPandas(count, df.schema), "key", "ts", "event_id", [(2, 10)],
+                                                           chunk_seconds=0, work_dir=str(tmp_path / "cap")).collect()}
+    assert seen.value == len(rows)
+    assert [got[i] for i in range(20)] == fold([s for _, k, s in rows if k == "busy"], 2, 10)
+    assert all(got[i] for i in (100, 101, 102))
+    assert {r.key for r in spark.read.parquet(str(tmp_path / "cap" / "states")).collect()} == {"busy"}
