@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import pricing as P
 from kestrel.operators.ratelimit import accepted_column, cap_calls, cap_events
 from kestrel.plans.pricing import PRICED_REQUESTS_SQL_CTE, parsed_requests
+from kestrel.session import run_dir
 from kestrel.sources.tables import read_table
 
 MAX_CALLS = 5
@@ -76,8 +77,12 @@ def accepted_calls_priced(spark: SparkSession, data_dir: str, max_calls: int = M
     the cap are ``rate_limited``; accepted calls with quantity <= 0 are
     ``invalid_quantity`` (they did use quota); the rest are ``ok`` and priced.
     """
-    parsed = parsed_requests(spark, data_dir, ("client_id", "received_at"))
-    valid = parsed.filter(F.col("status") == P.OK)
+    # Stored, as both the calls and the unparseable requests are taken from it.
+    path = f"{run_dir(spark, 'parsed_calls')}/requests"
+    parsed_requests(spark, data_dir, ("client_id", "received_at")).select(
+        "request_id", "client_id", "received_at", "quantity", "status").write.parquet(path)
+    parsed = spark.read.parquet(path)
+    valid = parsed.filter(F.col("status") == P.OK).drop("status")
     capped = cap_calls(valid, "client_id", "received_at", "request_id", max_calls, period_seconds)
     ok = F.col("accepted") & (F.col("quantity") > 0)
     decided = capped.select(

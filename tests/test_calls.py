@@ -150,3 +150,9 @@ def test_events_are_computed_once_and_only_chained_chunks_carry_state(spark, tmp
     assert [got[i] for i in range(20)] == fold([s for _, k, s in rows if k == "busy"], 2, 10)
     assert all(got[i] for i in (100, 101, 102))
     assert {r.key for r in spark.read.parquet(str(tmp_path / "cap" / "states")).collect()} == {"busy"}
+
+
+def test_priced_calls_read_and_parse_the_log_once(spark, data_root):
+    # What is left to compute comes from the parsed requests, not from the log again.
+    files = jobs.accepted_calls_priced(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("pricing_requests" in f for f in files)
