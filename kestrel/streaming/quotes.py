@@ -6,10 +6,11 @@ as state. New requests are quoted from the changes known so far, and a new
 change quotes the requests of its own period again. Of several quotes of a
 request, the latest counts.
 
-Requests of one product are dealt over ``parts`` keys, so that a product with
-a large share of all requests does not meet in one task; its price changes,
-which are few, go to all of them. Each key costs some milliseconds in every
-micro-batch that touches it, so take more parts only where one product needs them.
+Products are dealt over a number of ``groups`` that share their state, since each
+key costs some milliseconds in every micro-batch that touches it, whatever its
+rows. The requests of a group are dealt over ``parts`` keys, so that a product
+with a large share of all requests does not meet in one task; price changes,
+which are few, go to all of them.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from kestrel.operators import pricing as P
 from kestrel.sources.tables import stream_table
 from kestrel.streaming.common import read_latest, start_revised
 
-PARTS = 2
+GROUPS = 256
+PARTS = 4
 # Requests are stored in blocks of at least so many, in order of arrival.
 BLOCK_ROWS = 4096
-REQUEST = np.dtype([("at", "i8"), ("id", "i8"), ("quantity", "i8")])
-CHANGE = np.dtype([("at", "i8"), ("id", "i8"), ("price", "f8")])
+FOREVER = np.iinfo(np.int64).max
+REQUEST = np.dtype([("product", "i8"), ("at", "i8"), ("id", "i8"), ("quantity", "i8")])
+CHANGE = np.dtype([("product", "i8"), ("at", "i8"), ("id", "i8"), ("price", "f8")])
 BLOCK = np.dtype([("first", "i8"), ("last", "i8"), ("rows", "i8")])
 QUOTE = "request_id bigint, at bigint, product_id bigint, quantity bigint, status string, valid_at bigint, list_price double"
 COLUMNS = ["request_id", "received_at", "product_id", "quantity", "status", "valid_from", "list_price", "total_price"]
@@ -50,37 +53,51 @@ def _unseen(rows: np.ndarray, known: np.ndarray) -> np.ndarray:
     return rows[~np.isin(rows["id"], known["id"])]
 
 
+def _in_force(requests: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """The place of each request's price among changes in order of product, time and id; -1 without one."""
+    product, at = (np.concatenate([changes[c], requests[c]]) for c in ("product", "at"))
+    is_request = np.arange(len(at)) >= len(changes)
+    order = np.lexsort([is_request, at, product])
+    asks = is_request[order]
+    latest = np.maximum.accumulate(np.where(asks, -1, order))
+    place = np.empty(len(requests), np.int64)
+    place[order[asks] - len(changes)] = latest[asks]
+    place[np.append(changes["product"], 0)[place] != requests["product"]] = -1
+    return place
+
+
+def _concerned(blocks: np.ndarray, fresh: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Which blocks have requests from the time of a fresh change to that of its product's next one."""
+    if not len(blocks) or not len(fresh):
+        return np.zeros(len(blocks), bool)
+    periods = pd.DataFrame({"product": changes["product"], "at": changes["at"]}).drop_duplicates()
+    periods["until"] = periods.groupby("product")["at"].shift(-1, fill_value=FOREVER)
+    periods = periods.merge(pd.DataFrame({"product": fresh["product"], "at": fresh["at"]}).drop_duplicates())
+    begin, until = periods["at"].to_numpy(), periods["until"].to_numpy()
+    return np.array([((begin <= block["last"]) & (until > block["first"])).any() for block in blocks])
+
+
 class QuoteProcessor(StatefulProcessor):
-    """State of one product: its price changes in order of time, and its requests in blocks with a list of their times.
+    """State of a group of products: their price changes in order, and their requests in blocks with a list of their times.
 
     Of the blocks, only those are read that a new row may concern.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.product = handle.getValueState("product", "changes binary, blocks binary")
+        self.products = handle.getValueState("products", "changes binary, blocks binary")
         self.requests = handle.getMapState("requests", "block bigint", "rows binary")
 
-    def _quotes(self, product: int, requests: np.ndarray, changes: np.ndarray) -> pd.DataFrame:
-        place = np.searchsorted(changes["at"], requests["at"], "right") - 1
-        found = place >= 0
-        price = np.where(found, changes["price"][np.maximum(place, 0)], np.nan) if len(changes) else np.full(len(requests), np.nan)
-        since = pd.array(changes["at"][np.maximum(place, 0)] if len(changes) else np.zeros(len(requests), np.int64), "Int64")
-        since[~found] = pd.NA
-        return pd.DataFrame({"request_id": requests["id"], "at": requests["at"], "product_id": product, "quantity": requests["quantity"],
-                             "status": P.OK, "valid_at": since, "list_price": price})
-
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         frame = pd.concat(list(rows), ignore_index=True)
-        stored = self.product.get() or (b"", b"")
+        stored = self.products.get() or (b"", b"")
         changes, blocks = np.frombuffer(stored[0], CHANGE), np.frombuffer(stored[1], BLOCK)
         fresh = _unseen(_records(frame[frame["is_change"]], CHANGE), changes)
-        # The largest id of equal times stands last, where the search for the price in force ends.
-        changes = np.sort(np.concatenate([changes, fresh]), order=["at", "id"])
-        # A change matters from its time to the next one's.
-        following = np.append(changes["at"], np.iinfo(np.int64).max)[np.searchsorted(changes["at"], fresh["at"], "right")]
+        # The largest id of equal times stands last and is the one in force.
+        changes = np.concatenate([changes, fresh])
+        changes = changes[np.lexsort([changes["id"], changes["at"], changes["product"]])]
         new = _records(frame[~frame["is_change"]], REQUEST)
 
-        concerned = ((blocks["last"][:, None] >= fresh["at"]) & (blocks["first"][:, None] < following)).any(axis=1)
+        concerned = _concerned(blocks, fresh, changes)
         if len(new):
             # A replay has the time of its original. The last block may have room.
             concerned |= (blocks["last"] >= new["at"].min()) & (blocks["first"] <= new["at"].max())
@@ -94,36 +111,43 @@ class QuoteProcessor(StatefulProcessor):
             self.requests.updateValue((n,), (block.tobytes(),))
             blocks = np.append(blocks[:n], np.array([(block["at"].min(), block["at"].max(), len(block))], BLOCK))
         if len(new) or len(fresh):
-            self.product.update((changes.tobytes(), blocks.tobytes()))
-        again = np.zeros(len(known), bool)
-        for begin, end in zip(fresh["at"], following):
-            again |= (known["at"] >= begin) & (known["at"] < end)
-        yield self._quotes(key[0], np.concatenate([new, known[again]]), changes)
+            self.products.update((changes.tobytes(), blocks.tobytes()))
+
+        asked = np.concatenate([new, known])
+        place = _in_force(asked, changes)
+        # Known requests are quoted again if a fresh change is in force for them.
+        wanted = np.append(np.isin(changes["id"], fresh["id"]), False)[place]
+        wanted[:len(new)] = True
+        asked, place = asked[wanted], place[wanted]
+        yield pd.DataFrame({
+            "request_id": asked["id"], "at": asked["at"], "product_id": asked["product"], "quantity": asked["quantity"], "status": P.OK,
+            "valid_at": pd.arrays.IntegerArray(np.append(changes["at"], 0)[place], place < 0), "list_price": np.append(changes["price"], np.nan)[place]})
 
     def close(self) -> None:
         pass
 
 
-def quoted_stream(requests: DataFrame, changes: DataFrame, parts: int = PARTS) -> DataFrame:
+def quoted_stream(requests: DataFrame, changes: DataFrame, parts: int = PARTS, groups: int = GROUPS) -> DataFrame:
     """Quotes of valid requests, one or more for each, from ``requests(request_id, received_at, product_id, quantity)``
     and ``changes(change_id, product_id, valid_from, list_price)``. Copies of either change nothing."""
     part = F.pmod(F.xxhash64("request_id"), F.lit(parts)).cast("int")
-    asked = requests.select("product_id", part.alias("part"), F.lit(False).alias("is_change"), F.unix_micros("received_at").alias("at"),
+    asked = requests.select(F.col("product_id").alias("product"), part.alias("part"), F.lit(False).alias("is_change"), F.unix_micros("received_at").alias("at"),
                             F.col("request_id").alias("id"), "quantity", F.lit(0.0).alias("price"))
-    changed = changes.select("product_id", F.explode(F.array(*map(F.lit, range(parts)))).alias("part"), F.lit(True).alias("is_change"),
+    changed = changes.select(F.col("product_id").alias("product"), F.explode(F.array(*map(F.lit, range(parts)))).alias("part"), F.lit(True).alias("is_change"),
                              F.unix_micros("valid_from").alias("at"), F.col("change_id").alias("id"), F.lit(0).cast("long").alias("quantity"),
                              F.col("list_price").alias("price"))
-    return asked.unionByName(changed).groupBy("product_id", "part").transformWithStateInPandas(
+    group = F.pmod(F.xxhash64("product"), F.lit(groups)).cast("int")
+    return asked.unionByName(changed).withColumn("group", group).groupBy("group", "part").transformWithStateInPandas(
         statefulProcessor=QuoteProcessor(), outputStructType=QUOTE, outputMode="Update", timeMode="None")
 
 
-def start_quotes(spark: SparkSession, requests: str, changes: str, out_path: str, checkpoint: str, parts: int = PARTS,
+def start_quotes(spark: SparkSession, requests: str, changes: str, out_path: str, checkpoint: str, parts: int = PARTS, groups: int = GROUPS,
                  max_files_per_trigger: int | None = None, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Follow two folders, of requests and of price changes, and keep the quotes in ``out_path``."""
     parsed = P.check_quantity(P.parse_requests(stream_table(spark, requests, max_files_per_trigger).select("request_id", "received_at", "body")))
     # A generator keeps the filters by status above the parser, which they would otherwise repeat.
     parsed = parsed.select("request_id", "received_at", F.inline(F.array(F.struct("product_id", "quantity", "status"))))
-    quotes = quoted_stream(parsed.where(F.col("status") == P.OK), stream_table(spark, changes, max_files_per_trigger), parts)
+    quotes = quoted_stream(parsed.where(F.col("status") == P.OK), stream_table(spark, changes, max_files_per_trigger), parts, groups)
     rejected = parsed.where(F.col("status") != P.OK).select(
         "request_id", F.unix_micros("received_at").alias("at"), "product_id", "quantity", "status",
         F.lit(None).cast("long").alias("valid_at"), F.lit(None).cast("double").alias("list_price"))

@@ -77,3 +77,18 @@ def test_corrections_reach_earlier_quotes(spark, tmp_path):
         run_to_end(quotes.start_quotes(spark, f"{tmp_path}/asked", f"{tmp_path}/changed", f"{tmp_path}/q", f"{tmp_path}/ck"))
     found = {r["request_id"]: r["total_price"] for r in quotes.read_quotes(spark, f"{tmp_path}/q").collect()}
     assert found == {1: None, 2: 4.0, 3: 4.0, 4: None, 5: 6.0, 6: 6.0}
+
+
+def test_products_share_state_but_not_prices(spark, tmp_path):
+    # Made-up requests of 50 products, each with a price of its own; those of the first ten are corrected later.
+    at = lambda hour: dt.datetime(2026, 3, 2, hour, tzinfo=dt.timezone.utc)
+    requests = [(10 * p + hour, at(hour), f'{{"product_id": {p}, "quantity": 1}}') for p in range(1, 51) for hour in (1, 3)]
+    spark.createDataFrame(requests, "request_id long, received_at timestamp, body string").write.parquet(f"{tmp_path}/asked")
+    for rows in ([(p, p, at(2), float(p)) for p in range(1, 51)], [(100 + p, p, at(2), p + 0.5) for p in range(1, 11)]):
+        spark.createDataFrame(rows, "change_id long, product_id long, valid_from timestamp, list_price double").write.mode("append").parquet(f"{tmp_path}/changed")
+        query = quotes.start_quotes(spark, f"{tmp_path}/asked", f"{tmp_path}/changed", f"{tmp_path}/q", f"{tmp_path}/ck", parts=1, groups=2)
+        run_to_end(query)
+        # Each group has one row of price changes and one block of requests.
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 4
+    found = {r["request_id"]: r["list_price"] for r in quotes.read_quotes(spark, f"{tmp_path}/q").collect()}
+    assert found == {10 * p + hour: None if hour == 1 else p + 0.5 * (p <= 10) for p in range(1, 51) for hour in (1, 3)}
